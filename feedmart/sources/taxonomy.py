@@ -25,6 +25,44 @@ MAX_BROADCAST_ROWS = 200_000
 TAXONOMY_TABLES = ("categories", "sources", "source_categories", "categories_relationship")
 
 
+# Row counts already proven in this process, keyed by the files they were
+# counted from (path, length and modification time of each). A rewritten
+# file changes the key, so a stale count is never reused.
+_COUNTED: dict[tuple, int] = {}
+
+
+def _file_key(df: DataFrame) -> tuple | None:
+    files = sorted(df.inputFiles())
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        key.append((f, int(status.getLen()), int(status.getModificationTime())))
+    return (df.semanticHash(), tuple(key))
+
+
+def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of each frame, counting all unknown ones together in one job."""
+    keys = {name: _file_key(df) for name, df in frames.items()}
+    counts = {name: _COUNTED[k] for name, k in keys.items() if k is not None and k in _COUNTED}
+    todo = [name for name in frames if name not in counts]
+    if todo:
+        parts = [frames[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("table_name"), "n") for n in todo]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        for row in union.collect():
+            counts[row["table_name"]] = int(row["n"])
+            if keys[row["table_name"]] is not None:
+                _COUNTED[keys[row["table_name"]]] = int(row["n"])
+    return counts
+
+
 @dataclass(frozen=True)
 class Taxonomy:
     categories: DataFrame
@@ -51,12 +89,7 @@ class Taxonomy:
                 *schemas.CATEGORIES_RELATIONSHIP.fieldNames()
             ),
         }
-        counted = None
-        for name, df in frames.items():
-            part = df.select(F.lit(name).alias("table_name"))
-            counted = part if counted is None else counted.unionByName(part)
-        counts = {r["table_name"]: r["n"] for r in counted.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
-        return cls(row_counts={k: int(counts.get(k, 0)) for k in frames}, max_broadcast_rows=max_broadcast_rows, **frames)
+        return cls(row_counts=_row_counts(frames), max_broadcast_rows=max_broadcast_rows, **frames)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Taxonomy":
