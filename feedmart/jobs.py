@@ -10,13 +10,21 @@ of the work happens in those Spark plans.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from feedmart import schemas
 from feedmart.functions.dates import as_of_literal
-from feedmart.operators import harmonise, metrics
+from feedmart.operators import harmonise, landing, metrics, quality
 from feedmart.plans import mart as mart_plan
-from feedmart.sources.tables import read_table
-from feedmart.sources.taxonomy import Taxonomy
+from feedmart.session import work_dir
+from feedmart.sources import sinks
+from feedmart.sources.tables import read_parquet, read_table
+from feedmart.sources.taxonomy import TAXONOMY_TABLES, Taxonomy
+
+_LOG = logging.getLogger(__name__)
 
 REPORT_AS_OF = "2025-11-30 12:00:00"
 PERIOD_START = "2025-09-01"
@@ -174,3 +182,93 @@ def core_rebuild_preview(spark: SparkSession, root: str) -> DataFrame:
     empty = spark.createDataFrame([], _core(spark, root).schema)
     return harmonise.core_delta(_raw(spark, root), empty, tax)
 
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def _all_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    names = ("raw_data", "core_data", *TAXONOMY_TABLES)
+    return {n: read_table(spark, root, n) for n in names}
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(_all_tables(spark, root))
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_rows(_core(spark, root), Taxonomy.load(spark, root))
+
+
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_violations(_all_tables(spark, root))
+
+
+def length_violations(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
+    return quality.length_violations(_all_tables(spark, root), limit)
+
+
+def unmapped_labels(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmapped_labels(_raw(spark, root), Taxonomy.load(spark, root))
+
+
+def raw_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split off unloadable raw rows into a quarantine table by landing day; return the stored rows."""
+    out = out or work_dir(spark, "raw_quarantine")
+    rows = quality.raw_quarantine(_raw(spark, root), Taxonomy.load(spark, root))
+    sinks.replace_partitions(rows, out, ["ingest_date"])
+    schema = schemas.extended(schemas.RAW, ("reason", T.StringType()))
+    return read_parquet(spark, out, schema)
+
+
+def taxonomy_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.taxonomy_conflicts(Taxonomy.load(spark, root))
+
+
+def label_usage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.label_usage(_raw(spark, root), Taxonomy.load(spark, root))
+
+
+def taxonomy_load(spark: SparkSession, root: str) -> DataFrame:
+    """The resolved label-to-category map; violations inside the taxonomy are logged as warnings."""
+    tax = Taxonomy.load(spark, root)
+    problems = quality.taxonomy_report(tax).collect()
+    for row in problems:
+        _LOG.warning("taxonomy %s in %s: %s (%d rows)", row["check"], row["table_name"], row["detail"], row["n"])
+    return quality.taxonomy_map(tax)
+
+
+# --- landing statistics --------------------------------------------------------
+
+
+def raw_dedupe_compaction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compact raw into one row per item, published as a new raw version by landing day."""
+    out = out or work_dir(spark, "raw_compacted")
+    version = sinks.publish_version(landing.raw_dedupe_compaction(_raw(spark, root)), out, partition_by=["ingest_date"])
+    schema = schemas.extended(schemas.RAW, ("copies", T.LongType()))
+    return read_parquet(spark, version, schema)
+
+
+def repoll_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return landing.repoll_rate_by_source(_raw(spark, root))
+
+
+def article_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return landing.article_revisions(_raw(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str, min_days: int = 5) -> DataFrame:
+    return landing.late_arrivals(_raw(spark, root), min_days)
+
+
+def future_dated_items(spark: SparkSession, root: str) -> DataFrame:
+    return landing.future_dated_items(_raw(spark, root))
+
+
+def new_articles_per_ingest_day(spark: SparkSession, root: str) -> DataFrame:
+    return landing.new_articles_per_ingest_day(_raw(spark, root))
+
+
+def freshness_by_source(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    tax = Taxonomy.load(spark, root)
+    return landing.freshness_by_source(_raw(spark, root), _core(spark, root), tax.small("sources"), as_of_literal(as_of))

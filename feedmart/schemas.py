@@ -85,3 +85,8 @@ TABLES: dict[str, T.StructType] = {
     "categories_relationship": CATEGORIES_RELATIONSHIP,
     "mart_data": MART,
 }
+
+
+def extended(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """A copy of ``schema`` with extra nullable columns appended (the original is left unchanged)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True) for name, dtype in fields])
