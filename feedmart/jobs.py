@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from feedmart import schemas
 from feedmart.functions.dates import as_of_literal
 from feedmart.operators import harmonise, landing, metrics, quality
+from feedmart.plans import load as load_plan
 from feedmart.plans import mart as mart_plan
 from feedmart.session import work_dir
 from feedmart.sources import sinks
@@ -169,18 +170,33 @@ def core_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return harmonise.key_conflicts(_raw(spark, root), _core(spark, root), Taxonomy.load(spark, root))
 
 
-def core_repair_preview(spark: SparkSession, root: str) -> DataFrame:
-    return harmonise.core_repair(_core(spark, root), Taxonomy.load(spark, root))
+def core_load(spark: SparkSession, root: str, core_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Append unseen harmonised articles to a core layer based on ``root``'s core; return the appended rows.
 
+    ``core_dir`` holds the batches this job appends (a fresh folder by
+    default); ``root``'s core table is the base they extend.
+    """
+    core_dir = core_dir or work_dir(spark, "core_data")
+    return load_plan.load_core(spark, _raw(spark, root), Taxonomy.load(spark, root), core_dir, _core(spark, root), strict)
 
-def core_delta_preview(spark: SparkSession, root: str) -> DataFrame:
-    return harmonise.core_delta(_raw(spark, root), _core(spark, root), Taxonomy.load(spark, root))
 
+def core_full_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild core from all raw rows and publish it as a new table version."""
+    out = out or work_dir(spark, "core_rebuilt")
+    return load_plan.rebuild_core(spark, _raw(spark, root), Taxonomy.load(spark, root), out)
 
-def core_rebuild_preview(spark: SparkSession, root: str) -> DataFrame:
-    tax = Taxonomy.load(spark, root)
-    empty = spark.createDataFrame([], _core(spark, root).schema)
-    return harmonise.core_delta(_raw(spark, root), empty, tax)
+
+def core_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair ``root``'s core and publish it as a new version; removals per reason are logged."""
+    out = out or work_dir(spark, "core_repaired")
+    repaired, _ = load_plan.repair_core(spark, _core(spark, root), Taxonomy.load(spark, root), out)
+    return repaired
+
+
+def order_core(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Core rows by publisher id then newest first, numbered; core is rewritten sorted the same way."""
+    out = out or work_dir(spark, "core_sorted")
+    return load_plan.order_core(spark, _core(spark, root), out)
 
 
 
