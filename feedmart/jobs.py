@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart import schemas
@@ -20,14 +21,18 @@ from feedmart.functions.dates import as_of_literal
 from feedmart.operators import harmonise, landing, metrics, quality
 from feedmart.plans import load as load_plan
 from feedmart.plans import mart as mart_plan
+from feedmart.plans import refresh as refresh_plan
+from feedmart.plans import snapshots as snapshot_plan
 from feedmart.session import work_dir
-from feedmart.sources import sinks
-from feedmart.sources.tables import read_parquet, read_table
+from feedmart.sources import rss, sinks
+from feedmart.sources.tables import Warehouse, read_parquet, read_table
 from feedmart.sources.taxonomy import TAXONOMY_TABLES, Taxonomy
 
 _LOG = logging.getLogger(__name__)
 
 REPORT_AS_OF = "2025-11-30 12:00:00"
+PREVIOUS_AS_OF = "2025-11-29 12:00:00"
+BACKFILL_START = "2025-11-01"
 PERIOD_START = "2025-09-01"
 PERIOD_END = "2025-11-30"
 
@@ -288,3 +293,91 @@ def new_articles_per_ingest_day(spark: SparkSession, root: str) -> DataFrame:
 def freshness_by_source(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     tax = Taxonomy.load(spark, root)
     return landing.freshness_by_source(_raw(spark, root), _core(spark, root), tax.small("sources"), as_of_literal(as_of))
+
+
+# --- RSS ingestion and the scheduled run ----------------------------------------
+
+
+def _docs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_documents")
+
+
+def rss_items(spark: SparkSession, root: str, warehouse: str | None = None, zone: str = "UTC") -> DataFrame:
+    """Parse ``root``'s feed documents, land the items in a raw layer and quarantine unreadable documents.
+
+    Returns the landed item rows (one per item and category) with their document id.
+    """
+    wh = Warehouse(warehouse or work_dir(spark, "warehouse"))
+    landed = refresh_plan.land_documents(spark, _docs(spark, root), wh, zone)
+    return landed.select("doc_id", "guid", "source_name", "link", "title", "category", "pub_date")
+
+
+def rss_corrupt_documents(spark: SparkSession, root: str) -> DataFrame:
+    return rss.document_status(_docs(spark, root))
+
+
+def rss_pub_date_parse(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
+    return rss.pub_date_items(_docs(spark, root), zone)
+
+
+def feed_item_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rss.feed_item_stats(_docs(spark, root))
+
+
+def rss_files_ingest(spark: SparkSession, root: str, folder: str | None = None, zone: str = "UTC") -> DataFrame:
+    """Save ``root``'s feed documents as files by publisher folder, then ingest that folder tree."""
+    folder = folder or work_dir(spark, "feeds")
+    rss.save_documents(_docs(spark, root), folder)
+    rows, unreadable = rss.rss_file_items(spark, folder, zone)
+    for row in unreadable.collect():
+        _LOG.warning("unreadable feed file %s (%s)", row["file_path"], row["reason"])
+    return rows
+
+
+def raw_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append ``root``'s raw rows unchanged to an empty raw table stored by landing day; read it back."""
+    out = out or work_dir(spark, "raw_data")
+    sinks.append_partitioned(_raw(spark, root), out, ["ingest_date"])
+    return read_parquet(spark, out, schemas.RAW)
+
+
+def daily_refresh(spark: SparkSession, root: str, warehouse: str | None = None, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The scheduled run over a warehouse seeded from ``root``; returns the published mart snapshot."""
+    wh = Warehouse(warehouse or work_dir(spark, "warehouse"), seed=root)
+    return refresh_plan.daily_refresh(spark, wh, Taxonomy.load(spark, root), as_of)
+
+
+# --- mart snapshots --------------------------------------------------------------
+
+
+def mart_snapshot_write(
+    spark: SparkSession, root: str, out: str | None = None, runs: tuple[str, ...] = (PREVIOUS_AS_OF, REPORT_AS_OF, REPORT_AS_OF)
+) -> DataFrame:
+    """Write the mart of each run instant in ``runs`` as its date's snapshot; return the whole snapshot table.
+
+    Repeating a run instant replaces that date's snapshot, so the table holds
+    one snapshot per distinct date.
+    """
+    out = out or work_dir(spark, "mart_data")
+    core, tax = _core(spark, root), Taxonomy.load(spark, root)
+    for run in runs:
+        as_of = as_of_literal(run)
+        refresh_plan.write_snapshot(mart_plan.category_mart(core, tax, as_of), out, F.to_date(as_of))
+    refresh_plan.register_snapshots(spark, "mart_snapshots_" + out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_"), out)
+    return refresh_plan.read_snapshots(spark, out)
+
+
+def mart_history_backfill(
+    spark: SparkSession, root: str, out: str | None = None, start: str = BACKFILL_START, end: str = PERIOD_END
+) -> DataFrame:
+    """End-of-day mart snapshots for every day from ``start`` to ``end``, written by snapshot date."""
+    out = out or work_dir(spark, "mart_history")
+    history = snapshot_plan.mart_history(_core(spark, root), Taxonomy.load(spark, root), start, end)
+    sinks.replace_partitions(history, out, ["snapshot_date"])
+    return refresh_plan.read_snapshots(spark, out).where(F.col("snapshot_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def mart_snapshot_diff(spark: SparkSession, root: str, old_as_of: str = PREVIOUS_AS_OF, new_as_of: str = REPORT_AS_OF) -> DataFrame:
+    return snapshot_plan.mart_snapshot_diff(
+        _core(spark, root), Taxonomy.load(spark, root), as_of_literal(old_as_of), as_of_literal(new_as_of)
+    )
