@@ -65,6 +65,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def read_seed(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The seed folder's table ``name``, or None when there is none."""
+        if self.seed is None or not path_exists(spark, table_path(self.seed, name)):
+            return None
+        return read_parquet(spark, table_path(self.seed, name), schema or schemas.TABLES[name])
+
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or schemas.TABLES[name]
         parts = []
