@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from feedmart import schemas
 from feedmart.functions.dates import as_of_literal
-from feedmart.operators import harmonise, landing, metrics, quality
+from feedmart.operators import approx, harmonise, landing, metrics, quality, stories
 from feedmart.plans import load as load_plan
 from feedmart.plans import mart as mart_plan
 from feedmart.plans import refresh as refresh_plan
@@ -381,3 +381,41 @@ def mart_snapshot_diff(spark: SparkSession, root: str, old_as_of: str = PREVIOUS
     return snapshot_plan.mart_snapshot_diff(
         _core(spark, root), Taxonomy.load(spark, root), as_of_literal(old_as_of), as_of_literal(new_as_of)
     )
+
+
+# --- approximate statistics -------------------------------------------------------
+
+
+def approx_distinct_articles_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_articles_by_day(_core(spark, root))
+
+
+def approx_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_category_totals(_core(spark, root))
+
+
+def approx_top_labels(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_labels(_raw(spark, root))
+
+
+def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.ingest_lag_quantiles(_raw(spark, root), Taxonomy.load(spark, root).small("sources"))
+
+
+# --- stories ------------------------------------------------------------------------
+
+
+def cross_publisher_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return stories.cross_publisher_duplicates(_core(spark, root), Taxonomy.load(spark, root).small("sources"))
+
+
+def story_first_publisher(spark: SparkSession, root: str) -> DataFrame:
+    return stories.story_first_publisher(_core(spark, root), Taxonomy.load(spark, root).small("sources"))
+
+
+def story_threads(spark: SparkSession, root: str) -> DataFrame:
+    return stories.story_threads(spark, _raw(spark, root))
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return stories.near_duplicate_titles(_core(spark, root))
