@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from feedmart import schemas
 from feedmart.functions.dates import as_of_literal
-from feedmart.operators import approx, harmonise, landing, metrics, quality, stories
+from feedmart.operators import approx, classify, harmonise, landing, metrics, quality, stories
 from feedmart.plans import load as load_plan
 from feedmart.plans import mart as mart_plan
 from feedmart.plans import refresh as refresh_plan
@@ -419,3 +419,28 @@ def story_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
     return stories.near_duplicate_titles(_core(spark, root))
+
+
+# --- learned categories and forecasts -------------------------------------------------
+
+
+def category_from_title(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Classify unmappable raw items by headline; held-out accuracy is logged and the model stored."""
+    tax = Taxonomy.load(spark, root)
+    examples = classify.training_examples(_core(spark, root), tax.small("categories"))
+    accuracy = classify.held_out_accuracy(examples)
+    _LOG.info("headline model held-out accuracy: %.3f", accuracy)
+    model = classify.fit_title_model(examples, model_dir or work_dir(spark, "title_model"))
+    return classify.category_from_title(model, _raw(spark, root), tax)
+
+
+def label_mapping_suggestions(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    tax = Taxonomy.load(spark, root)
+    examples = classify.training_examples(_core(spark, root), tax.small("categories"))
+    model = classify.fit_title_model(examples, model_dir)
+    return classify.label_mapping_suggestions(model, _raw(spark, root), tax)
+
+
+def daily_volume_forecast(spark: SparkSession, root: str, history_end: str = PERIOD_END) -> DataFrame:
+    tax = Taxonomy.load(spark, root)
+    return classify.daily_volume_forecast(_core(spark, root), tax.small("categories").select("category_id", "category_name"), history_end)
