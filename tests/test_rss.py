@@ -114,11 +114,12 @@ def test_feed_item_stats(spark):
     assert {tuple(r) for r in jobs.feed_item_stats(spark, root).collect()} == want
 
 
-def test_files_round_trip(spark):
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_files_round_trip(spark, scheme):
     root = data_dir("odd")
     docs = read_table(spark, root, "feed_documents").collect()
     want = collections.Counter((k[2], k[1], k[3], k[4], k[5], k[6]) for k, n in expected_items(docs).items() for _ in range(n))
-    got = collections.Counter(tuple(r) for r in jobs.rss_files_ingest(spark, root, folder=tempfile.mkdtemp() + "/feeds").collect())
+    got = collections.Counter(tuple(r) for r in jobs.rss_files_ingest(spark, root, folder=scheme + tempfile.mkdtemp() + "/feeds").collect())
     assert got == want
 
 
