@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.arrow_text import filled, stage, text_slices
+from feedmart.llm.arrow_text import SLICE_BYTES, filled, stage, text_slices
 from feedmart.llm.token_ids import encoder, with_end
 
 CAPACITY = 2048
@@ -198,7 +198,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["tokens"] * keep_ids
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
             ids, sizes = with_end(*encoder(tokenizer, spaces=False).encode(filled(batch)))
             pieces = -(-sizes // capacity)
             rows = np.repeat(np.arange(len(sizes)), pieces)

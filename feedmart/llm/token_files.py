@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.arrow_text import filled, text_slices
+from feedmart.llm.arrow_text import SLICE_BYTES, filled, text_slices
 from feedmart.llm.token_ids import encoder, with_end
 from feedmart.session import work_dir
 
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, row = encoder(tokenizer, spaces=True).encode, 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
             ids, sizes = with_end(*encode(filled(batch)), end_id)
             ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         .option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
         .option("parquet.enable.dictionary", "true")
-        .option("compression", "zstd")
+        .option("compression", "snappy")
         .parquet(path)
     )
 

@@ -7,13 +7,15 @@ library encodes the distinct parts of a slice, and array indexing puts their ids
 together. A process remembers the ids of the parts it met first, up to a fixed
 number.
 
-Where white space counts, a cut before a space is safe unless another white
-space stands before it; texts with such runs are encoded whole.
+Where white space counts, a cut before a space or line break is safe unless
+another white space stands next to it; texts with spaces in such runs are encoded
+whole, and other texts with such runs are not cut at line breaks.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ import pyarrow.compute as pc
 
 from feedmart.llm.arrow_text import words
 
-REMEMBERED = 600_000
-SPACE_RUN = r"[\s\x0b\x{1c}-\x{1f}\x{85}\pZ] "
+REMEMBERED = 1_000_000
+SPACE_RUN = r"[\s\x0b\x{1c}-\x{1f}\x{85}\pZ] | \n"
+BREAK_RUN = r"\n[\s\x0b\x{1c}-\x{1f}\x{85}\pZ]|[\s\x0b\x{1c}-\x{1f}\x{85}\pZ]\n|\n$"
 WORD_AND_STOP = r"\pL[.,]$"
 
 
@@ -36,46 +39,44 @@ class PartEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.spaces = spaces
         self.caseless = self._whole("A") == self._whole("a")
-        self.number: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, parts: list[str]) -> list[str]:
-        """Put the unknown ones of ``parts`` into the table and return them."""
-        new = [p for p in dict.fromkeys(parts) if p not in self.number]
-        if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+    def _numbers(self, parts: pa.Array) -> np.ndarray:
+        """Each part's number in the table of known parts, after encoding the unknown ones."""
+        found = pc.index_in(parts, value_set=self.known)
+        missing = pc.is_null(found)
+        numbers = pc.fill_null(found, 0).to_numpy().astype(np.int64)
+        new = parts.filter(missing).dictionary_encode()
+        if len(new):
+            numbers[missing.to_numpy(zero_copy_only=False)] = new.indices.to_numpy() + len(self.known)
+            encoded = self.tokenizer.encode_batch_fast(new.dictionary.to_pylist(), add_special_tokens=False)
+            runs = [e.ids for e in encoded]
+            sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+            flat = np.fromiter(chain.from_iterable(runs), np.uint32, int(sizes.sum()))
+            self.known = pa.concat_arrays([self.known, new.dictionary])
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
             self.ids = np.concatenate((self.ids, flat))
-        return new
-
-    def _forget(self, new: list[str]) -> None:
-        """Take the last parts out of the table again while it holds too many."""
-        for part in new[max(0, REMEMBERED - len(self.number) + len(new)):]:
-            del self.number[part]
-        self.ends = self.ends[: len(self.number) + 1]
-        self.ids = self.ids[: self.ends[-1]]
+        return numbers
 
     def _encode_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words one after another, and where each word's ids end."""
         stopped = pc.match_substring_regex(distinct, WORD_AND_STOP)
-        stems = pc.if_else(stopped, pc.utf8_slice_codeunits(distinct, 0, -1), distinct).to_pylist()
         at = np.flatnonzero(stopped.to_numpy(zero_copy_only=False))
-        stops = pc.utf8_slice_codeunits(distinct.take(pa.array(at)), -1, None).to_pylist()
-        new = self._learn(stems + stops)
-        parts = np.fromiter((self.number[p] for p in stems), np.int64, len(stems))
-        rows = np.arange(len(parts))
-        if len(at):
-            parts = np.insert(parts, at + 1, [self.number[p] for p in stops])
-            rows = np.insert(rows, at + 1, at)
+        stems = pc.if_else(stopped, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
+        stops = pc.utf8_slice_codeunits(distinct.take(pa.array(at)), -1, None)
+        numbers = self._numbers(pa.concat_arrays([stems, stops]))
+        parts = np.insert(numbers[: len(stems)], at + 1, numbers[len(stems) :])
+        rows = np.insert(np.arange(len(stems)), at + 1, at)
         ids, sizes = _gather(self.ids, self.ends, rows, parts, len(stems))
-        self._forget(new)
+        if len(self.known) > REMEMBERED:
+            self.known = pa.concat_arrays([self.known[:REMEMBERED]])
+            self.ends = self.ends[: REMEMBERED + 1].copy()
+            self.ids = self.ids[: self.ends[-1]].copy()
         return ids, np.concatenate(([0], np.cumsum(sizes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,12 +89,14 @@ class PartEncoder:
         runs = pc.match_substring_regex(texts, SPACE_RUN)
         if pc.any(runs).as_py():
             return self._encode_mixed(texts, runs.to_numpy(zero_copy_only=False))
-        lists = pc.split_pattern(texts, " ")
+        broken = pc.match_substring_regex(texts, BREAK_RUN)
+        lists = pc.split_pattern(pc.if_else(broken, texts, pc.replace_substring(texts, "\n", " \n")), " ")
         rows = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
         parts = pc.list_flatten(lists)
         first = np.flatnonzero(np.diff(rows, prepend=-1))
         encoded = parts.dictionary_encode()
-        later = pc.binary_join_element_wise("", encoded.dictionary, " ")
+        at_break = pc.starts_with(encoded.dictionary, "\n")
+        later = pc.binary_join_element_wise(pc.if_else(at_break, "", " "), encoded.dictionary, "")
         codes = encoded.indices.to_numpy(zero_copy_only=False).copy()
         codes[first] = len(later) + np.arange(len(first))
         distinct = pa.concat_arrays([later, parts.take(pa.array(first))])
