@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import pub_day
 from feedmart.operators.landing import lag_days
 
-# log2 of the number of HLL buckets: 2^14 buckets give about 0.8% standard error.
-HLL_LG_K = 14
+# Standard error of the distinct counts, which do not depend on the order of the rows.
+RELATIVE_ERROR = 0.01
 
 
 def _approx_articles(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("news_id", HLL_LG_K)).cast("double").alias("approx_n")
+        F.approx_count_distinct("news_id", RELATIVE_ERROR).cast("double").alias("approx_n")
     )
 
 

@@ -125,22 +125,26 @@ def label_mapping_suggestions(model: PipelineModel, raw: DataFrame, taxonomy: Ta
 
 
 def daily_volume_forecast(
-    core: DataFrame, categories: DataFrame, history_end: str | _dt.date, horizon: int = 7, weeks: int = 4
+    core: DataFrame, categories: DataFrame, history_end: str | _dt.date, horizon: int = 7, half_life_weeks: float = 2.0
 ) -> DataFrame:
     """Forecast per category and day of the ``horizon`` days after ``history_end``.
 
-    The forecast for a day is the mean distinct-article count of the same ISO
-    weekday over the last ``weeks`` weeks of history (zero on empty days).
+    The forecast for a day is the weighted mean distinct-article count of the
+    same ISO weekday since the category's first article, with zero on empty
+    days. A week counts half as much as one ``half_life_weeks`` after it.
     """
     end = F.lit(str(history_end)).cast("date")
-    start = F.date_sub(end, 7 * weeks - 1)
-    recent = core.where(pub_day(F.col("pub_date")).between(start, end))
-    daily = recent.groupBy("category_id", pub_day(F.col("pub_date")).alias("day")).agg(F.count_distinct("news_id").alias("n"))
-    grid = categories.select("category_id", F.explode(F.sequence(start, end)).alias("day"))
+    day = pub_day(F.col("pub_date")).alias("day")
+    past = core.where(pub_day(F.col("pub_date")) <= end)
+    daily = past.groupBy("category_id", day).agg(F.count_distinct("news_id").alias("n"))
+    since = daily.groupBy("category_id").agg(F.min("day").alias("first_day"))
+    grid = since.select("category_id", F.explode(F.sequence("first_day", end)).alias("day"))
+    weight = F.pow(F.lit(0.5), F.floor(F.date_diff(end, "day") / 7) / half_life_weeks)
     filled = grid.join(daily, ["category_id", "day"], "left").select(
-        "category_id", iso_weekday(F.col("day")).alias("iso_dow"), F.coalesce("n", F.lit(0)).alias("n")
+        "category_id", iso_weekday(F.col("day")).alias("iso_dow"), F.coalesce("n", F.lit(0)).alias("n"), weight.alias("weight")
     )
-    profile = filled.groupBy("category_id", "iso_dow").agg(F.avg("n").alias("forecast_n"))
+    mean = F.sum(F.col("n") * F.col("weight")) / F.sum("weight")
+    profile = filled.groupBy("category_id", "iso_dow").agg(mean.alias("forecast_n"))
     future = categories.select(
         "category_id", "category_name", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date")
     ).withColumn("iso_dow", iso_weekday(F.col("forecast_date")))

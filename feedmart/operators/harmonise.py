@@ -121,22 +121,14 @@ def dedupe_candidates(candidates: DataFrame) -> DataFrame:
 
 def core_delta(raw: DataFrame, core: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Rows an incremental load appends to core: harmonised, unseen, one per article and category."""
-    candidates = core_candidates(raw, taxonomy)
-    ids = loaded_ids(core).withColumnRenamed("news_id", "_loaded_id")
-    fresh = candidates.join(ids, F.col("news_id") == F.col("_loaded_id"), "left_anti")
-    return keep_first(fresh, ["news_id", "category_id"])
+    firsts = keep_first(core_candidates(raw, taxonomy), ["news_id", "category_id"])
+    return firsts.join(loaded_ids(core), "news_id", "left_anti")
 
 
 def key_conflicts(raw: DataFrame, core: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Keys a strict load rejects: (news_id, category_id) with two or more distinct candidate tuples."""
-    candidates = core_candidates(raw, taxonomy)
-    ids = loaded_ids(core).withColumnRenamed("news_id", "_loaded_id")
-    fresh = candidates.join(ids, F.col("news_id") == F.col("_loaded_id"), "left_anti").distinct()
-    return (
-        fresh.groupBy("news_id", "category_id")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") > 1)
-    )
+    versions = core_candidates(raw, taxonomy).distinct().groupBy("news_id", "category_id").agg(F.count(F.lit(1)).alias("versions"))
+    return versions.where(F.col("versions") > 1).join(loaded_ids(core), "news_id", "left_anti")
 
 
 def first_landing_only(candidates: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ def article_revisions(raw: DataFrame) -> DataFrame:
 
 def whole_hours(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end`` (both wall-clock), rounded down."""
-    return F.floor(F.timestamp_diff("MINUTE", start, end) / 60)
+    of_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    seconds = F.date_diff(F.to_date(end), F.to_date(start)).cast("long") * 86400 + of_day(end) - of_day(start)
+    return F.floor(seconds / 3600)
 
 
 def lag_days(raw: DataFrame) -> Column:

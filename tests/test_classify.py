@@ -11,7 +11,7 @@ from feedmart.operators import classify
 from feedmart.sources.tables import read_table
 from feedmart.sources.taxonomy import Taxonomy
 
-from conftest import data_dir, duck_views
+from table_checks import data_dir, duck_views
 
 TARGETS_SQL = """
 WITH status AS (
@@ -24,15 +24,22 @@ WHERE r.guid IS NOT NULL AND r.title IS NOT NULL AND r.source_name IN (SELECT so
 """
 
 FORECAST_SQL = """
-WITH days AS (SELECT g.d::DATE AS day FROM generate_series(DATE '2025-11-30' - 27, DATE '2025-11-30', INTERVAL 1 DAY) g(d)),
-grid AS (SELECT c.category_id, days.day FROM categories c, days),
-d AS (SELECT category_id, pub_date::DATE AS day, count(DISTINCT news_id) AS n FROM core_data GROUP BY 1, 2),
-prof AS (
-  SELECT grid.category_id, isodow(grid.day) AS dow, avg(coalesce(d.n, 0)) AS f
-  FROM grid LEFT JOIN d USING (category_id, day) GROUP BY 1, 2
+WITH daily AS (
+  SELECT category_id, pub_date::DATE AS day, count(DISTINCT news_id) AS n
+  FROM core_data WHERE pub_date::DATE <= DATE '2025-11-30' GROUP BY 1, 2
+), grid AS (
+  SELECT category_id, unnest(generate_series(min(day), DATE '2025-11-30', INTERVAL 1 DAY))::DATE AS day
+  FROM daily GROUP BY 1
+), profile AS (
+  SELECT g.category_id, isodow(g.day) AS dow,
+    sum(coalesce(n, 0) * w) / sum(w) AS forecast_n
+  FROM (SELECT *, pow(0.5, floor((DATE '2025-11-30' - day) / 7) / 2.0) AS w FROM grid) g LEFT JOIN daily USING (category_id, day)
+  GROUP BY 1, 2
+), ahead AS (
+  SELECT category_id, (DATE '2025-11-30' + i::INTEGER)::DATE AS forecast_date FROM categories, range(1, 8) t(i)
 )
-SELECT category_id, (DATE '2025-11-30' + h::INTEGER)::DATE AS day, f
-FROM prof, range(1, 8) t(h) WHERE isodow(DATE '2025-11-30' + h::INTEGER) = prof.dow
+SELECT a.category_id, a.forecast_date, coalesce(p.forecast_n, 0)
+FROM ahead a LEFT JOIN profile p ON p.category_id = a.category_id AND p.dow = isodow(a.forecast_date)
 """
 
 
@@ -74,7 +81,7 @@ def test_label_suggestions_cover_unmapped_labels(spark):
     assert all(0 < r["share"] <= 1 for r in got)
 
 
-def test_forecast_matches_weekday_average(spark):
+def test_forecast_weighs_recent_weeks_more(spark):
     root = data_dir("sf0.01")
     got = {(r["category_id"], r["forecast_date"]): r["forecast_n"] for r in jobs.daily_volume_forecast(spark, root).collect()}
     want = {(r[0], r[1]): r[2] for r in duck_views(root).execute(FORECAST_SQL).fetchall()}

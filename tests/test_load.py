@@ -13,7 +13,7 @@ from feedmart.plans import load as load_plan
 from feedmart.sources.tables import read_table
 from feedmart.sources.taxonomy import Taxonomy
 
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

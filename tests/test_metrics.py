@@ -8,7 +8,7 @@ from feedmart import jobs
 from feedmart.operators import harmonise_sql, metrics_sql
 from feedmart.plans import mart_sql
 
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 PARAMS = {"as_of": jobs.REPORT_AS_OF, "start": jobs.PERIOD_START, "end": jobs.PERIOD_END}
 

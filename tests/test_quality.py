@@ -7,7 +7,7 @@ import pytest
 from feedmart import jobs
 from feedmart.operators import harmonise_sql, quality_sql
 
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 PARAMS = {"as_of": jobs.REPORT_AS_OF, "limit": 100, "min_days": 5}
 

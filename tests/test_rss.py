@@ -17,7 +17,8 @@ from feedmart.sources import rss
 from feedmart.sources.tables import read_table
 from feedmart.sources.taxonomy import Taxonomy
 
-from conftest import data_dir, rows_of, to_pandas
+from feedmart.sources.rss import parse_documents
+from table_checks import data_dir, rows_of, to_pandas
 
 
 def expected_items(docs, zone="UTC"):
@@ -150,3 +151,20 @@ def test_daily_refresh_equals_composition_and_is_idempotent(spark):
     second = rows_of(to_pandas(jobs.daily_refresh(spark, root, warehouse=wh)))
     assert second == first
     assert read_core(spark, Warehouse(wh, seed=root)).count() == core_rows
+
+
+def test_what_counts_as_rss(spark):
+    # Documents made up for this test.
+    item = "<channel><item><guid>1</guid></item></channel>"
+    docs = {
+        "plain": (f"<rss>{item}</rss>", "ok"),
+        "text after the root": (f"<rss>{item}</rss> more", "malformed"),
+        "comment after the root": (f"<rss>{item}</rss>\n<!-- end -->", "ok"),
+        "instruction before the root": (f"<?xml version='1.0'?><?pi a?><rss>{item}</rss>", "ok"),
+        "internal subset": (f"<!DOCTYPE rss [<!ELEMENT rss ANY>]><rss>{item}</rss>", "ok"),
+        "rss further down": (f"<feed><!-- ?><rss> -->{item}</feed>", "not_rss"),
+        "instruction inside another root": (f"<?xml version='1.0'?><feed><?pi ?><rss>{item}</rss></feed>", "not_rss"),
+    }
+    rows = spark.createDataFrame([(name, xml) for name, (xml, _) in docs.items()], "name string, xml string")
+    got = {r["name"]: r["_status"] for r in parse_documents(rows).collect()}
+    assert got == {name: status for name, (_, status) in docs.items()}

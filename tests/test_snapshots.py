@@ -9,7 +9,7 @@ import pytest
 from feedmart import jobs
 from feedmart.plans import mart_sql
 
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 PARAMS = {
     "as_of": jobs.REPORT_AS_OF,

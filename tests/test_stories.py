@@ -11,7 +11,7 @@ import pytest
 from feedmart import jobs
 from feedmart.operators import metrics_sql, stories_sql
 
-from conftest import assert_same, data_dir, duck_views
+from table_checks import assert_same, data_dir, duck_views
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
