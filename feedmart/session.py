@@ -1,10 +1,9 @@
 """Session-level helpers: where jobs may write scratch tables.
 
 Jobs that need to cut lineage or stage a table write under the shared
-checkpoint directory the cluster names in ``spark.checkpoint.dir``. Only when
-the session has none (a laptop or a unit test) is a private folder created
-and registered, so every executor on a real cluster always writes to shared
-storage.
+checkpoint directory the cluster names in ``spark.checkpoint.dir``. A private
+folder stands in for it only where the master is local (a laptop or a unit test);
+on a cluster, where executors could not read it, a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, registering a private one if unset."""
+    """The session's checkpoint directory, registering a private one if unset on a local master."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -25,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-checkpoints-"))
     return sc.getCheckpointDir()
 
