@@ -77,26 +77,26 @@ def test_story_threads_match_union_find(spark, scale):
     assert any(size > 1 for _, size in want.values())
 
 
-def test_near_duplicates_are_exact_and_find_most_pairs(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_near_duplicates_are_exact_and_found_for_most_headlines(spark, scale):
+    root = data_dir(scale)
     got = jobs.near_duplicate_titles(spark, root).collect()
     for r in got:
         a, b = set(r["title_key_a"].split()), set(r["title_key_b"].split())
-        assert 1 - len(a & b) / len(a | b) <= 0.4 + 1e-9
-        assert r["source_id_a"] != r["source_id_b"]
-    rows = duck_views(root).execute("SELECT DISTINCT title, source_id FROM core_data WHERE title IS NOT NULL").fetchall()
+        assert abs(r["jaccard_distance"] - (1 - len(a & b) / len(a | b))) < 1e-9 and r["jaccard_distance"] <= 0.4 + 1e-9
+        assert r["source_id_a"] != r["source_id_b"] and r["title_key_a"] != r["title_key_b"]
+    rows = duck_views(root).execute("SELECT DISTINCT title, source_id FROM core_data WHERE title IS NOT NULL AND source_id IS NOT NULL").fetchall()
     keys = {}
     for title, source in rows:
-        k = _py_key(title)
-        if k:
-            keys.setdefault(k, set()).add(source)
+        if _py_key(title):
+            keys.setdefault(_py_key(title), set()).add(source)
     want = set()
-    for (ka, sa), (kb, sb) in itertools.combinations(keys.items(), 2):
-        a, b = set(ka.split()), set(kb.split())
-        if 1 - len(a & b) / len(a | b) <= 0.4 and any(x != y for x in sa for y in sb):
-            want.add(tuple(sorted((ka, kb))))
-    found = {tuple(sorted((r["title_key_a"], r["title_key_b"]))) for r in got}
-    assert found <= want
+    heads = [(k, set(k.split()), s) for k, s in keys.items()]
+    for (ka, a, sa), (kb, b, sb) in itertools.combinations(heads, 2):
+        if len(a & b) >= 0.6 * len(a | b) and len(sa | sb) > 1:
+            want |= {ka, kb}
+    found = [r["title_key_a"] for r in got]
+    assert len(found) == len(set(found)) and set(found) <= want
     assert len(found) >= 0.9 * len(want)
 
 
