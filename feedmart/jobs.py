@@ -191,11 +191,18 @@ def core_full_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
     return load_plan.rebuild_core(spark, _raw(spark, root), Taxonomy.load(spark, root), out)
 
 
-def core_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Repair ``root``'s core and publish it as a new version; removals per reason are logged."""
-    out = out or work_dir(spark, "core_repaired")
-    repaired, _ = load_plan.repair_core(spark, _core(spark, root), Taxonomy.load(spark, root), out)
-    return repaired
+def core_repair(spark: SparkSession, root: str, out: str | None = None, report_out: str | None = None) -> DataFrame:
+    """Publish a repaired core and store how many rows were removed for each reason; return the repaired rows."""
+    core_repair_report(spark, root, report_out)
+    return load_plan.repair_core(spark, _core(spark, root), Taxonomy.load(spark, root), out or work_dir(spark, "core_repaired"))
+
+
+def core_repair_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store, and return, how many rows a core repair removes for each reason."""
+    out = out or work_dir(spark, "core_repair_report")
+    report = harmonise.core_repair_report(_core(spark, root), Taxonomy.load(spark, root))
+    report.write.parquet(out)
+    return spark.read.schema(report.schema).parquet(out)
 
 
 def order_core(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -295,6 +302,11 @@ def freshness_by_source(spark: SparkSession, root: str, as_of: str = REPORT_AS_O
     return landing.freshness_by_source(_raw(spark, root), _core(spark, root), tax.small("sources"), as_of_literal(as_of))
 
 
+def publisher_staleness_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, hours: int = 24) -> DataFrame:
+    """Registered publishers without an article in the ``hours`` before ``as_of``."""
+    return landing.publisher_staleness(_core(spark, root), read_table(spark, root, "sources"), as_of_literal(as_of), hours)
+
+
 # --- RSS ingestion and the scheduled run ----------------------------------------
 
 
@@ -324,13 +336,17 @@ def feed_item_stats(spark: SparkSession, root: str) -> DataFrame:
     return rss.feed_item_stats(_docs(spark, root))
 
 
-def rss_files_ingest(spark: SparkSession, root: str, folder: str | None = None, zone: str = "UTC") -> DataFrame:
-    """Save ``root``'s feed documents as files by publisher folder, then ingest that folder tree."""
+def rss_files_ingest(
+    spark: SparkSession, root: str, folder: str | None = None, zone: str = "UTC", unreadable_out: str | None = None
+) -> DataFrame:
+    """Save ``root``'s feed documents as files by publisher folder, then ingest that folder tree.
+
+    Files that are no readable feeds are listed with the reason in a table of their own.
+    """
     folder = folder or work_dir(spark, "feeds")
     rss.save_documents(_docs(spark, root), folder)
     rows, unreadable = rss.rss_file_items(spark, folder, zone)
-    for row in unreadable.collect():
-        _LOG.warning("unreadable feed file %s (%s)", row["file_path"], row["reason"])
+    unreadable.write.mode("append").parquet(unreadable_out or work_dir(spark, "unreadable_feeds"))
     return rows
 
 
@@ -425,12 +441,14 @@ def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_from_title(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Classify unmappable raw items by headline; held-out accuracy is logged and the model stored."""
+    """Classify unmappable raw items by headline; the model is stored, and beside it its held-out accuracy."""
     tax = Taxonomy.load(spark, root)
     examples = classify.training_examples(_core(spark, root), tax.small("categories"))
     accuracy = classify.held_out_accuracy(examples)
-    _LOG.info("headline model held-out accuracy: %.3f", accuracy)
-    model = classify.fit_title_model(examples, model_dir or work_dir(spark, "title_model"))
+    model_dir = model_dir or work_dir(spark, "title_model")
+    model = classify.fit_title_model(examples, model_dir)
+    measured = spark.range(1).select(F.current_timestamp().alias("trained_at"), F.lit(accuracy).alias("held_out_accuracy"))
+    measured.write.mode("append").parquet(f"{model_dir}_accuracy")
     return classify.category_from_title(model, _raw(spark, root), tax)
 
 

@@ -152,3 +152,24 @@ def core_repair(core: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         taxonomy.small("sources").select("source_id"), "source_id", "left_semi"
     )
     return keep_first(valid.select(*CORE_COLUMNS), ["news_id", "category_id"])
+
+
+REPAIR_REASONS = ["orphan_category", "orphan_source", "exact_repeat", "other_version"]
+
+
+def core_repair_report(core: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Rows that ``core_repair`` removes, by the first reason that applies; always one row per reason.
+
+    Equal rows are counted before they are shuffled by article, so many copies of one cost little.
+    """
+    categories = taxonomy.small("categories", taxonomy.categories.select(F.col("category_id").alias("_category")).distinct())
+    sources = taxonomy.small("sources", taxonomy.sources.select(F.col("source_id").alias("_source")).distinct())
+    known = core.join(categories, F.col("category_id") == F.col("_category"), "left").join(sources, F.col("source_id") == F.col("_source"), "left")
+    orphan = F.when(F.col("_category").isNull(), "orphan_category").when(F.col("_source").isNull(), "orphan_source")
+    rows = known.withColumn("orphan", orphan).groupBy("orphan", *CORE_COLUMNS).agg(F.count("*").alias("n"))
+    keys = rows.groupBy("orphan", "news_id", "category_id").agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
+    of = lambda reason: F.when(F.col("orphan") == reason, F.col("n"))
+    valid = lambda removed: F.when(F.col("orphan").isNull(), removed)
+    removed = [of("orphan_category"), of("orphan_source"), valid(F.col("n") - F.col("versions")), valid(F.col("versions") - 1)]
+    totals = keys.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(reason) for reason, c in zip(REPAIR_REASONS, removed)])
+    return totals.unpivot([], REPAIR_REASONS, "reason", "rows_removed")

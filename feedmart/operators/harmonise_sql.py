@@ -103,3 +103,21 @@ JOIN categories c USING (category_id)
 JOIN source_categories sc USING (source_category_id)
 LEFT JOIN sources s ON s.source_id = sc.source_id
 """
+
+CORE_REPAIR_REPORT_SQL = """
+WITH valid AS (
+  SELECT * FROM core_data
+  WHERE category_id IN (SELECT category_id FROM categories) AND source_id IN (SELECT source_id FROM sources)
+), versions AS (SELECT DISTINCT * FROM valid), counts AS (
+  SELECT
+    (SELECT count(*) FROM core_data) AS all_rows,
+    (SELECT count(*) FROM core_data WHERE category_id IN (SELECT category_id FROM categories)) AS in_category,
+    (SELECT count(*) FROM valid) AS valid_rows,
+    (SELECT count(*) FROM versions) AS distinct_rows,
+    (SELECT count(*) FROM (SELECT DISTINCT news_id, category_id FROM versions)) AS kept_rows
+)
+SELECT 'orphan_category' AS reason, all_rows - in_category AS rows_removed FROM counts
+UNION ALL SELECT 'orphan_source', in_category - valid_rows FROM counts
+UNION ALL SELECT 'exact_repeat', valid_rows - distinct_rows FROM counts
+UNION ALL SELECT 'other_version', distinct_rows - kept_rows FROM counts
+"""

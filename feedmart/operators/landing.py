@@ -119,3 +119,12 @@ def freshness_by_source(raw: DataFrame, core: DataFrame, sources: DataFrame, as_
         "last_core_pub_date",
         hours.cast("bigint").alias("core_lag_hours"),
     )
+
+
+def publisher_staleness(core: DataFrame, sources: DataFrame, as_of: Column, hours: int) -> DataFrame:
+    """Publishers whose newest article up to ``as_of`` is more than ``hours`` old, or that have none."""
+    newest = core.where(F.col("pub_date") <= as_of).groupBy("source_id").agg(F.max("pub_date").alias("last_pub_date"))
+    silent = sources.join(newest, "source_id", "left").where(
+        F.col("last_pub_date").isNull() | (F.col("last_pub_date") < as_of - F.make_dt_interval(hours=F.lit(hours)))
+    )
+    return silent.select("source_id", "source_name", "last_pub_date", whole_hours(F.col("last_pub_date"), as_of).alias("hours_silent"))

@@ -213,3 +213,14 @@ SELECT s.source_id, s.source_name,
     AS core_lag_hours
 FROM sources s
 """
+
+PUBLISHER_STALENESS_SQL = """
+WITH newest AS (
+  SELECT source_id, max(pub_date) AS last_pub_date FROM core_data
+  WHERE pub_date <= TIMESTAMP '2025-11-30 12:00:00' GROUP BY source_id
+)
+SELECT s.source_id, s.source_name, n.last_pub_date,
+  CAST(floor(epoch(TIMESTAMP '2025-11-30 12:00:00' - n.last_pub_date) / 3600) AS BIGINT) AS hours_silent
+FROM sources s LEFT JOIN newest n ON n.source_id = s.source_id
+WHERE n.last_pub_date IS NULL OR n.last_pub_date < TIMESTAMP '2025-11-29 12:00:00'
+"""

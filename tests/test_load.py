@@ -5,13 +5,11 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedmart import jobs
 from feedmart.operators import harmonise_sql
 from feedmart.plans import load as load_plan
 from feedmart.sources.tables import read_table
-from feedmart.sources.taxonomy import Taxonomy
 
 from table_checks import assert_same, data_dir
 
@@ -42,12 +40,13 @@ def test_full_rebuild_and_repair(spark, scale):
     assert_same(jobs.core_repair(spark, root), harmonise_sql.CORE_REPAIR_SQL, root)
 
 
-def test_repair_report_counts_each_removal(spark):
-    root = data_dir("odd")
-    core = read_table(spark, root, "core_data")
-    repaired, report = load_plan.repair_core(spark, core, Taxonomy.load(spark, root), tempfile.mkdtemp())
-    assert sum(report.values()) == core.count() - repaired.count()
-    assert report["orphan_category"] > 0 and report["exact_repeat"] > 0
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repair_report_counts_each_removal(spark, scale):
+    root = data_dir(scale)
+    report = jobs.core_repair_report(spark, root)
+    assert_same(report, harmonise_sql.CORE_REPAIR_REPORT_SQL, root)
+    removed = sum(r["rows_removed"] for r in report.collect())
+    assert removed == read_table(spark, root, "core_data").count() - jobs.core_repair(spark, root).count()
 
 
 def test_order_core_numbers_rows_in_order(spark):
@@ -66,4 +65,3 @@ def test_keep_first_prefers_non_null_values(spark):
     )
     got = sorted(tuple(r) for r in load_plan.harmonise.keep_first(rows, ["k", "g"], order=["v", "t"]).collect())
     assert got == [("a", 1, 5, "y"), ("b", 2, 3, "z")]
-    assert F is not None

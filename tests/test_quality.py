@@ -28,6 +28,7 @@ CASES = [
     (jobs.future_dated_items, quality_sql.FUTURE_DATED_ITEMS_SQL),
     (jobs.new_articles_per_ingest_day, quality_sql.NEW_ARTICLES_PER_INGEST_DAY_SQL),
     (jobs.freshness_by_source, quality_sql.FRESHNESS_BY_SOURCE_SQL),
+    (jobs.publisher_staleness_alerts, quality_sql.PUBLISHER_STALENESS_SQL),
 ]
 
 
