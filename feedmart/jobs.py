@@ -194,7 +194,7 @@ def core_full_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
 def core_repair(spark: SparkSession, root: str, out: str | None = None, report_out: str | None = None) -> DataFrame:
     """Publish a repaired core and store how many rows were removed for each reason; return the repaired rows."""
     core_repair_report(spark, root, report_out)
-    return load_plan.repair_core(spark, _core(spark, root), Taxonomy.load(spark, root), out or work_dir(spark, "core_repaired"))
+    return load_plan.repair_core(_core(spark, root), Taxonomy.load(spark, root), out or work_dir(spark, "core_repaired"))
 
 
 def core_repair_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -74,10 +74,10 @@ def held_out_accuracy(examples: DataFrame, seed: int = 42, train_share: float =
 
 
 def fit_title_model(examples: DataFrame, path: str | None = None) -> PipelineModel:
-    """Fit on all examples; store the model under ``path`` when given."""
+    """Fit on all examples; store the model under ``path``, which must not exist yet, when given."""
     model = title_pipeline(examples).fit(examples)
     if path:
-        model.write().overwrite().save(path)
+        model.save(path)
     return model
 
 

@@ -12,7 +12,8 @@ Three write patterns cover every layer:
 * ``publish_version`` replaces a table as a whole: the new content is written
   to a fresh version folder and becomes current only once its commit marker
   exists, so readers see either the old or the new table, never a mix.
-  ``current_version`` finds the newest committed version.
+  ``current_version`` finds the newest committed version. Versions lie in a
+  hidden subfolder, which readers of the table folder itself pass over.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.sources.tables import _fs
 
+VERSIONS = "_versions"
+
 
 def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
@@ -39,7 +42,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def _versions(spark: SparkSession, table_root: str) -> list[str]:
-    fs, root = _fs(spark, table_root)
+    fs, root = _fs(spark, f"{table_root.rstrip('/')}/{VERSIONS}")
     if not fs.exists(root):
         return []
     names = []
@@ -53,7 +56,7 @@ def _versions(spark: SparkSession, table_root: str) -> list[str]:
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed version of a versioned table, or None."""
     names = _versions(spark, table_root)
-    return f"{table_root.rstrip('/')}/{names[-1]}" if names else None
+    return f"{table_root.rstrip('/')}/{VERSIONS}/{names[-1]}" if names else None
 
 
 def publish_version(
@@ -64,7 +67,7 @@ def publish_version(
     Version names start with a zero-padded millisecond clock, so they sort in
     publication order.
     """
-    path = f"{table_root.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_root.rstrip('/')}/{VERSIONS}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = out.write.mode("errorifexists")
     if partition_by:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart import jobs
 from feedmart.operators import harmonise_sql
 from feedmart.plans import load as load_plan
 from feedmart.sources.tables import read_table
+from feedmart.sources.taxonomy import Taxonomy
 
 from table_checks import assert_same, data_dir
 
@@ -49,6 +51,21 @@ def test_repair_report_counts_each_removal(spark, scale):
     assert removed == read_table(spark, root, "core_data").count() - jobs.core_repair(spark, root).count()
 
 
+def test_loads_continue_from_a_repaired_core(spark):
+    root = data_dir("odd")
+    core_dir = tempfile.mkdtemp(prefix="core-") + "/core"
+    jobs.core_load(spark, root, core_dir=core_dir)
+    base, taxonomy = read_table(spark, root, "core_data"), Taxonomy.load(spark, root)
+    before = load_plan.read_core_layer(spark, core_dir, base)
+    repaired = load_plan.repair_core(before, taxonomy, core_dir).count()
+    assert 0 < repaired < before.count()
+    assert load_plan.read_core_layer(spark, core_dir, base).count() == repaired
+    lost = load_plan.read_core_layer(spark, core_dir, base).where("news_id is not null").limit(1).withColumn("news_id", F.lit("new"))
+    load_plan.append_core(lost, core_dir, "later")
+    assert load_plan.read_batch(spark, core_dir, "later").count() == 1
+    assert load_plan.read_core_layer(spark, core_dir, base).count() == repaired + 1
+
+
 def test_order_core_numbers_rows_in_order(spark):
     root = data_dir("sf0.01")
     rows = jobs.order_core(spark, root).collect()
