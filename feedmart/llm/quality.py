@@ -36,15 +36,21 @@ MEASURES = (
 
 @dataclass(frozen=True)
 class Limits:
-    """Rejection limits; fractions are of the document's words."""
+    """Rejection limits; fractions are of the document's words.
+
+    Long passages are part of the repeated windows, and one pasted twice covers
+    twice its length. So ``max_passage_share`` stays below ``max_window_share``,
+    and ``max_longest_share`` below half of ``max_passage_share``; otherwise the
+    stricter rules could never decide.
+    """
 
     min_words: int = 10
     window: int = 5
     max_window_share: float = 0.20
     passage: int = 12
-    max_passage_share: float = 0.20
+    max_passage_share: float = 0.15
     max_longest: int = 50
-    max_longest_share: float = 0.10
+    max_longest_share: float = 0.05
 
 
 def suffix_order(word: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -53,6 +53,14 @@ def test_quality_of_odd_rows(spark, odd):
     assert quality.keep_good(odd).columns == odd.columns and quality.with_quality(odd.limit(0)).count() == 0
 
 
+def test_long_repeats_are_rejected_in_otherwise_clean_texts(spark):
+    pasted = lambda n, times: " ".join([passage(20, 3000 - 2 * n * times)] + 2 * [passage(30 + i, n) + f" {i}" for i in range(times)])
+    texts = [pasted(280, 1), pasted(180, 1), pasted(25, 10), pasted(40, 1)]
+    judged = quality.with_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["quality"]["base_failed"] for r in judged] == [False] * 4
+    assert [r["quality"]["kept"] for r in judged] == [False, False, False, True]
+
+
 def test_lines_stay_in_the_smallest_document(odd):
     rows = {r["doc_id"]: r for r in dedup_lines(odd).collect()}
     assert rows[8]["text"] == "short\nshort" and rows[8]["n_dropped"] == 1 and rows[8]["n_lines"] == 3
