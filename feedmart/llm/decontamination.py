@@ -1,11 +1,11 @@
 """Training passages that copy benchmark items, also edited or paraphrased ones.
 
-Candidates come from rare word n-grams. All documents are counted first, to learn
-how often each n-gram of an item occurs; of every few neighbouring n-grams the
-rarest becomes a seed, so any copied run of ``GRAM + REACH - 1`` words holds one.
-Where a document holds a seed, the passage around it is aligned with the item by
-Smith-Waterman on words, which allows for replaced, added and dropped words. The
-score is relative to that of an exact copy.
+Every word n-gram of an item is a seed, so a copy is found as long as ``GRAM``
+words in a row are left of it anywhere. Where a document holds a seed, the passage
+around it is aligned with the item by Smith-Waterman on words, which allows for
+replaced, added and dropped words. The score is relative to that of an exact copy.
+Passages with too few of the item's words to reach the least score, such as those
+that share a common phrase, are left out before the alignment.
 
 Items are the fixed query set. They are taken in blocks of at most ``BLOCK`` and
 sent to the tasks that scan the documents; documents are never shuffled.
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from feedmart.llm.arrow_text import filled, text_slices, words
 
 GRAM = 4
-REACH = 4
 BLOCK = 20_000
 SLACK = 8
 MATCH, MISS, GAP = 2, -1, 1
@@ -63,7 +62,7 @@ def grams(row: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """A block of benchmark items, and their seeds once frequencies are known."""
+    """A block of benchmark items, with their n-grams sorted as seeds."""
 
     def __init__(self, ids: list[int], texts: list[str | None]) -> None:
         self.ids = np.array(ids, np.int64)
@@ -71,18 +70,7 @@ class Items:
         self.length = np.bincount(self.row, minlength=len(ids))
         self.start = np.cumsum(self.length) - self.length
         self.gram = grams(self.row, self.word)
-        self.known = np.unique(self.gram[self.gram != 0])
-        self.seeds = np.zeros(0, np.int64)
-
-    def choose_seeds(self, frequency: np.ndarray) -> None:
-        """Keep the rarest of every ``REACH`` neighbouring n-grams of an item."""
-        at = np.flatnonzero(self.gram)
-        often = np.full(len(self.gram) + REACH, np.iinfo(np.int64).max)
-        often[at] = frequency[np.searchsorted(self.known, self.gram[at])]
-        places = at[:, None] + np.arange(REACH)
-        rows = self.row[np.minimum(places, len(self.row) - 1)]
-        counts = np.where(rows == self.row[at][:, None], often[places], np.iinfo(np.int64).max)
-        seeds = np.unique(places[np.arange(len(at)), counts.argmin(axis=1)]) if len(at) else at
+        seeds = np.flatnonzero(self.gram)
         self.seeds = seeds[np.argsort(self.gram[seeds], kind="stable")]
 
     def find(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +101,13 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, end
 
 
+def can_reach(items: np.ndarray, passages: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which rows of ``passages`` hold enough words of the same row of ``items`` for the least score. 0 is padding."""
+    pair = np.arange(len(items), dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    shared = np.isin(items + pair, passages + pair) & (items != 0)
+    return shared.sum(axis=1) >= MIN_SCORE * length
+
+
 def _leaks(items: Items, docs: np.ndarray, row: np.ndarray, word: np.ndarray) -> pd.DataFrame:
     size = np.bincount(row, minlength=len(docs))
     begin = np.cumsum(size) - size
@@ -132,7 +127,10 @@ def _leaks(items: Items, docs: np.ndarray, row: np.ndarray, word: np.ndarray) ->
         )
         longest = int(items.length[i].max())
         own = cut(items.word, items.start[i], np.zeros(len(i), np.int64), items.length[i], longest)
-        best, end = align(own, cut(word, begin[r], start, size[r], longest + 3 * SLACK))
+        passages = cut(word, begin[r], start, size[r], longest + 3 * SLACK)
+        able = can_reach(own, passages, items.length[i])
+        r, i, start = r[able], i[able], start[able]
+        best, end = align(own[able], passages[able])
         score = best / (MATCH * items.length[i])
         last = start + end - 1
         frame = {"doc_id": docs[r], "item_id": items.ids[i], "score": score, "last_word": last}
@@ -142,15 +140,6 @@ def _leaks(items: Items, docs: np.ndarray, row: np.ndarray, word: np.ndarray) ->
 
 
 def _leaks_of_block(docs: DataFrame, items: Items) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.known), np.int64)
-        for batch in text_slices(batches):
-            value = grams(*hashed_words(filled(batch)))
-            at = np.minimum(np.searchsorted(items.known, value), len(items.known) - 1)
-            total += np.bincount(at[items.known[at] == value], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["gram", "n"])
-
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = _leaks(items, batch["doc_id"].to_numpy(zero_copy_only=False), *hashed_words(filled(batch)))
@@ -160,11 +149,6 @@ def _leaks_of_block(docs: DataFrame, items: Items) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "item_id", "score", "first_word", "last_word"])
 
-    frequency = np.zeros(len(items.known), np.int64)
-    if len(items.known):
-        for gram, n in docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-            frequency[gram] = n
-    items.choose_seeds(frequency)
     return docs.mapInArrow(scan, LEAKS)
 
 

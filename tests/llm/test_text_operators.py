@@ -88,6 +88,19 @@ def test_edited_benchmark_items_are_found(spark, odd):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_items_with_an_edit_every_few_words_are_found(spark):
+    rng = random.Random(8)
+    items, docs = [], []
+    for k, (n, every) in enumerate([(40, 7), (40, 6), (25, 7), (15, 5)]):
+        item = passage(200 + k, n).split()
+        for first in range(every):
+            edited = [f"edit{i}" if i % every == first else w for i, w in enumerate(item)]
+            docs.append((k * 10 + first, " ".join([passage(rng.random(), 30), *edited, passage(rng.random(), 30)])))
+        items.append((k, " ".join(item)))
+    leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks.collect()) == [(d, d // 10) for d, _ in docs]
+
+
 def test_part_encoder_equals_the_library():
     rng = random.Random(1)
     texts = ["".join(rng.choice([" ", "\n", "a", "Bc", ".", ",", "\t", " ", "'s", "7", "é", "\n\n"]) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
