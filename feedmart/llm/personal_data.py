@@ -1,21 +1,24 @@
 """Personal data in texts, and the words around it that give it away.
 
-Addresses, card and phone numbers are found by pattern and check. What stands next
-to them can reveal them as well, a name for instance. How strongly a word does so
-is estimated from the whole corpus: of all documents that use the word, the share
-in which it stands next to one and the same protected value. Words above a limit,
-seen so in more than one context, are marked too. Equal contexts count once, so
-copies of a document are no evidence.
+Addresses, card and phone numbers are found by pattern and check. Other words can
+reveal them as well, a name for instance, wherever in the document they stand. How
+strongly a word does so is estimated from the whole corpus: of all documents that use
+the word, the share that holds one and the same protected value, beyond what chance
+gives for a value that many documents hold. Words above a limit, seen so in more than
+one text, are marked wherever they occur in documents with that value. Equal texts
+count once, so copies of a document are no evidence.
 
 All of it is column expressions. Spans are (kind, start, end) in code points with
 the end exclusive. The patterns cannot backtrack over long runs of characters.
 
-Defined cases: null and empty texts have no spans; rows that repeat an id count as
-one document for the estimates and are each described; an empty table gives no rows.
+Defined cases: null and empty texts have no spans; rows that repeat an id are each
+described; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +32,13 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"\p{L}[\p{L}\p{M}'’-]{2,}+"
-NEAR = 40
-MIN_CONTEXTS = 2
+MIN_TEXTS = 2
 MIN_DISCLOSURE = 0.5
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """(start, end, value) of all matches: the lengths of the gaps between them give the places."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """(start, end, value) of all matches, or of those ``wanted``: the lengths of the gaps between them give the places."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sizes = F.zip_with(
         values, gaps, lambda v, g: F.struct(F.char_length(g).alias("gap"), F.char_length(v).alias("size"), v.alias("value"))
@@ -47,7 +49,8 @@ def matches(text: Column, pattern: str) -> Column:
         start = done["at"] + m["gap"]
         end = start + m["size"]
         span = F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        longer = F.concat(done["found"], F.array(span))
+        return F.struct(end.alias("at"), (F.when(wanted(m["value"]), longer).otherwise(done["found"]) if wanted else longer).alias("found"))
 
     found = F.aggregate(F.filter(sizes, lambda m: m["value"].isNotNull()), none, place, lambda done: done["found"])
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(SPANS))
@@ -90,36 +93,43 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.array_sort(F.concat(*found)))
 
 
+def words_used(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def revealing_words(docs: DataFrame, based: DataFrame) -> DataFrame:
-    """(doc_id, version, start, end) of words next to personal data that give it away."""
-    near = based.where(F.size("base") > 0).select("doc_id", "version", F.explode("around").alias("c"))
-    beside = near.select("doc_id", "version", "c.value", F.xxhash64("c.text").alias("context"), F.col("c.at").alias("at"), F.explode(matches(F.col("c.text"), WORD)).alias("w"))
-    beside = beside.select("doc_id", "version", "value", "context", F.lower("w.value").alias("word"), (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
-    pairs = beside.groupBy("value", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
-    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS)
-    used = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    usage = used.groupBy("word").agg(F.count("*").alias("documents"))
-    telling = pairs.join(usage, "word").where(F.col("together") >= MIN_DISCLOSURE * F.col("documents")).select("value", "word")
-    return beside.join(telling, ["value", "word"]).select("doc_id", "version", "start", "end").distinct()
+    """(doc_id, version, words): the words of each document that give away personal data in it."""
+    holders = based.where(F.size("base") > 0)
+    held = holders.select("doc_id", "version", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("value"))
+    # A value in a single text has no word seen with it in more than one.
+    shared = held.groupBy("value").agg(F.count("*").alias("holders"), F.count_distinct("version").alias("texts"))
+    values = held.join(shared.where(F.col("texts") >= MIN_TEXTS).select("value"), "value", "left_semi")
+    values = values.groupBy("doc_id", "version").agg(F.collect_set("value").alias("values"))
+    both = holders.select("doc_id", "version", "text").join(values, ["doc_id", "version"])
+    both = both.select("doc_id", "version", "values", F.explode(words_used(F.col("text"))).alias("word"))
+    both = both.select("doc_id", "version", "word", F.explode("values").alias("value"))
+
+    pairs = both.groupBy("value", "word").agg(F.count("*").alias("together"), F.count_distinct("version").alias("texts"))
+    usage = docs.select(F.explode(words_used(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
+    known = pairs.where(F.col("texts") >= MIN_TEXTS).join(usage, "word").join(shared.select("value", "holders"), "value")
+    by_chance = F.col("documents") * F.col("holders") / F.lit(based.count())
+    beyond = F.col("together") - by_chance
+    telling = known.where((beyond >= 1) & (beyond >= MIN_DISCLOSURE * (F.col("documents") - by_chance))).select("value", "word")
+    return both.join(telling, ["value", "word"]).groupBy("doc_id", "version").agg(F.collect_set("word").alias("words"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, version, base, spans) for each document; ``version`` tells texts of a repeated id apart."""
-    text = F.coalesce("text", F.lit(""))
-
-    def around(span: Column) -> Column:
-        low = F.greatest(span["start"] - NEAR, F.lit(0))
-        before = F.struct(F.substr(text, low + 1, span["start"] - low).alias("text"), low.alias("at"), F.lower(span["value"]).alias("value"))
-        after = F.struct(F.substr(text, span["end"] + 1, F.lit(NEAR)).alias("text"), span["end"].alias("at"), F.lower(span["value"]).alias("value"))
-        return F.array(before, after)
-
-    based = with_base_spans(docs).select("doc_id", F.xxhash64("text").alias("version"), "base", F.flatten(F.transform("base", around)).alias("around"))
-    based = stage(based, "personal-data")
-    term = F.struct("start", F.lit(len(KINDS)).alias("order"), F.lit("term").alias("kind"), "end", F.lit(None).cast("string").alias("value"))
-    terms = revealing_words(docs, based).groupBy("doc_id", "version").agg(F.collect_set(term).alias("terms"))
-    free = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", free)))
-    return based.join(terms, ["doc_id", "version"], "left").select("doc_id", "version", "base", spans.alias("spans"))
+    text = F.when(F.size("base") > 0, F.col("text")).alias("text")
+    based = stage(with_base_spans(docs).select("doc_id", F.xxhash64("text").alias("version"), "base", text), "personal-data")
+    found = based.join(revealing_words(docs, based), ["doc_id", "version"], "left")
+    places = matches(F.col("text"), WORD, lambda word: F.array_contains("words", F.lower(word)))
+    term = lambda s: F.struct(
+        s["start"].alias("start"), F.lit(len(KINDS)).alias("order"), F.lit("term").alias("kind"), s["end"].alias("end"), F.lit(None).cast("string").alias("value")
+    )
+    free = F.filter(F.transform(places, term), lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    spans = F.when(F.col("words").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", free)))
+    return found.select("doc_id", "version", "base", spans.alias("spans"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

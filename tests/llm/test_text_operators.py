@@ -156,6 +156,18 @@ def test_personal_data_and_revealing_words(spark):
     assert "[email]" in clean[0] and "Marvolina" not in clean[0] + clean[1]
 
 
+def test_names_far_from_the_address_are_removed_everywhere(spark):
+    # Letters, names and addresses made up for this test.
+    letter = lambda seed: f"Marvolina Quent\n{passage(seed, 60)}\nMarvolina again. {passage(seed + 1, 40)}\nm@a.example.org"
+    footer = "\nwrite to office@b.example.org"
+    lines = [letter(40), letter(50)] + [f"plain words here {passage(60 + i, 30)}{footer}" for i in range(6)] + [f"plain words here {passage(80 + i, 30)}" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    for i in (0, 1):
+        assert clean[i] == lines[i].replace("Marvolina", "").replace("Quent", "").replace("again", "").replace("m@a.example.org", "[email]")
+    assert all("plain words here" in clean[i] for i in range(2, 14)) and clean[13] == lines[13]
+
+
 def test_urls(spark):
     rows = [(1, "https://A.org/x?y", None), (2, "http://b.example.org/en/12#t", ""), (3, None, None), (4, "no url", None), (5, "http://evil.com/de/", None),
             (6, "http://fan.net/", '<a href="http://evil.com/x">'), (7, "http://c.com", None)]
