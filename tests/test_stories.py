@@ -100,6 +100,18 @@ def test_near_duplicates_are_exact_and_found_for_most_headlines(spark, scale):
     assert len(found) >= 0.9 * len(want)
 
 
+def test_near_duplicates_are_found_beside_many_headlines_of_one_publisher(spark):
+    from feedmart.operators.stories import near_duplicate_titles
+
+    # Made-up headlines: each replaces one word of the same sentence; only the last is another publisher's.
+    sentence = "storm closes northern harbour after record waves hit ferries".split()
+    titles = [" ".join(f"word{i}" if k == i % 9 else w for k, w in enumerate(sentence)) for i in range(400)]
+    rows = [(i, 1 if i < 399 else 2, title) for i, title in enumerate(titles)]
+    core = spark.createDataFrame(rows, "news_id long, source_id long, title string").selectExpr("*", "timestamp_ntz'2025-01-01 00:00:00' as pub_date")
+    found = near_duplicate_titles(core).collect()
+    assert len(found) >= 0.9 * len(titles) and all(r["source_id_a"] != r["source_id_b"] for r in found)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approximate_counts_within_bounds(spark, scale):
     root = data_dir(scale)
