@@ -14,7 +14,7 @@ allows less what it differs from the leader.
   the rest meet again in a list for each of their rarest differences, under a new leader.
 
 A leader is never in the lists that follow from it, so the lists shrink until none mixes
-groups. Groups of edited copies thus cost about as much as they have members, also where
+groups, or until they hold so few pairs that these are simply compared. Groups of edited copies thus cost about as much as they have members, also where
 the similarity of their members lies just below the limit.
 """
 
@@ -34,6 +34,7 @@ from feedmart.operators.components import connected_components
 
 SHINGLE = 5
 MEMBERS_PER_COPY = 1000
+PAIRS_PER_CLASS = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,6 +133,22 @@ def _with_partners(members: DataFrame, percent: int) -> DataFrame:
     return members.where(F.size("differing") >= F.col("needed"))
 
 
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose classes ``kind`` and ``to`` have similar enough sets."""
+    both = pairs.join(sets, "kind").join(sets.withColumnsRenamed({"kind": "to", "shingles": "shingles_to"}), "to")
+    common = F.size(F.array_intersect("shingles", "shingles_to"))
+    return both.where(100 * common >= percent * (F.size("shingles") + F.size("shingles_to") - common)).select(pairs.columns)
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after joining the groups that ``links`` (label, to_label) connect."""
+    links = stage(links.distinct(), "links")
+    if links.isEmpty():
+        return labels
+    groups = connected_components(links.withColumnsRenamed({"label": "node", "to_label": "to"})).withColumnRenamed("node", "label")
+    return stage(labels.join(groups, "label", "left").select("kind", F.coalesce("component", "label").alias("label")), "labels")
+
+
 def link_similar(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """(kind, label) for all of ``labels``, where similar classes that share a list (key, kind) have equal labels.
 
@@ -142,22 +159,28 @@ def link_similar(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     shared = each.join(known, "shingle").groupBy("kind").agg(F.count("*").alias("shared"))
     rank = sets.join(shared, "kind").where(100 * F.col("shared") >= percent * F.size("shingles"))
     rank = stage(rank.select("kind", F.struct(F.size("shingles") - F.col("shared"), F.xxhash64("kind")).alias("rank")), "shared-sets")
+    classes = rank.count()
     while True:
         named = lists.join(rank, "kind").join(labels, "kind")
-        leaders = named.groupBy("key").agg(F.min_by("kind", "rank").alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"))
-        members = named.join(leaders.where("low <> high"), "key").select("leader", "kind", "label").distinct()
-        members = stage(members, "led-sets")
-        if members.isEmpty():
+        leaders = named.groupBy("key").agg(F.min_by("kind", "rank").alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+        leaders = stage(leaders.where("low <> high").select("key", "leader", "n"), "leaders")
+        pairs = leaders.agg(F.sum(F.expr("n * (n - 1.0) / 2"))).first()[0]
+        if not pairs:
             return labels
-        members = stage(_differences(members, sets, percent), "set-differences")
+        named = named.join(leaders, "key").select("key", "leader", "kind", "label")
+        if pairs <= PAIRS_PER_CLASS * classes:
+            other = named.select("key", F.col("kind").alias("to"), F.col("label").alias("to_label"))
+            left = named.join(other, "key").where("kind < to and label <> to_label").select("kind", "label", "to", "to_label").distinct()
+            return _joined(labels, similar(left, sets, percent).select("label", "to_label"))
+        members = stage(_differences(named.select("leader", "kind", "label").distinct(), sets, percent), "set-differences")
         top = members.groupBy("leader").agg(F.max(F.struct("slack", "label")).alias("top"))
-        near = members.select("leader", "label", "slack").join(top, "leader").where(F.col("slack") + F.col("top.slack") >= 0)
-        joined = stage(connected_components(near.select(F.col("label").alias("node"), F.col("top.label").alias("to"))), "joined-groups")
-        renamed = lambda df: df.join(joined.withColumnRenamed("node", "label"), "label", "left").withColumn("label", F.coalesce("component", "label")).drop("component")
-        labels = stage(renamed(labels), "labels")
-        left = _with_partners(_with_partners(renamed(members), percent), percent)
+        near = members.select("leader", "label", "slack").join(top, "leader").where("slack + top.slack >= 0 and label <> top.label")
+        labels = _joined(labels, near.select("label", F.col("top.label").alias("to_label")))
+        members = members.drop("label").join(labels, "kind")
+        members = _with_partners(stage(_with_partners(members, percent), "shared-differences"), percent)
         rarest = F.slice("differing", 1, (F.size("differing") - F.col("needed") + 1).cast("int"))
-        lists = stage(left.select("leader", "kind", F.explode(rarest).alias("shingle")).select(F.xxhash64("leader", "shingle").alias("key"), "kind"), "difference-lists")
+        each = members.select("leader", "kind", F.explode(rarest).alias("shingle"))
+        lists = stage(each.select(F.xxhash64("leader", "shingle").alias("key"), "kind"), "difference-lists")
 
 
 def components(marks: DataFrame, labels: DataFrame) -> DataFrame:
