@@ -10,7 +10,7 @@ allows less what it differs from the leader.
 * Classes that share no difference are as far apart as both are from the leader together.
   All that can be linked this way are linked by way of the class with the most slack.
 * Classes of different groups that do share differences must share a certain number, which
-  follows from their slack. Most classes share too few with any other group and are done;
+  follows from their slack. Most classes could share too few with any other and are done;
   the rest meet again in a list for each of their rarest differences, under a new leader.
 
 A leader is never in the lists that follow from it, so the lists shrink until none mixes
@@ -34,7 +34,7 @@ from feedmart.operators.components import connected_components
 
 SHINGLE = 5
 MEMBERS_PER_COPY = 1000
-PAIRS_PER_CLASS = 2
+PAIRS_PER_CLASS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,17 +101,33 @@ def sets_of(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     return sets.join(kinds.select("kind"), "kind", "left_semi").dropDuplicates(["kind"])
 
 
+def shared_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(kind, n, shingles, rank): each set's size and those of its shingles that another set holds too.
+
+    Sets that share too few for any similar one are left out. The lower the rank, the better a class leads.
+    """
+    each = sets.select("kind", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
+    shared = each.join(known, "shingle").groupBy("kind", "n").agg(F.collect_list("shingle").alias("shingles"))
+    rank = F.struct(F.col("n") - F.size("shingles"), F.xxhash64("kind")).alias("rank")
+    return stage(shared.where(100 * F.size("shingles") >= percent * F.col("n")).select("*", rank), "shared-sets")
+
+
 def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` with the shingles in which each differs from its leader, and its slack; a large group's leader is copied."""
+    """``members`` with each one's slack, and those differences from its leader that it can share.
+
+    A leader stands here for the shingles that it shares with any other set. A large group's leader is copied.
+    """
     groups = members.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_COPY).alias("copies"))
-    leaders = groups.join(sets.withColumnsRenamed({"kind": "leader", "shingles": "led"}), "leader")
+    leaders = groups.join(sets.select(F.col("kind").alias("leader"), F.col("shingles").alias("led")), "leader")
     leaders = leaders.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
     spread = members.join(groups, "leader").withColumn("copy", F.pmod(F.xxhash64("kind"), F.col("copies"))).drop("copies")
     both = spread.join(sets, "kind").join(leaders, ["leader", "copy"])
-    differing = F.concat(F.array_except("shingles", "led"), F.array_except("led", "shingles"))
-    n, differ = F.size("shingles").cast("long"), F.size("differing").cast("long")
-    slack = (100 - percent) * n - (100 + percent) * differ
-    return both.withColumn("differing", differing).select("leader", "kind", "label", slack.alias("slack"), "differing")
+    missing = F.array_except("led", "shingles")
+    differ = F.col("n").cast("long") - F.size("led") + 2 * F.size("missing")
+    slack = (100 - percent) * F.col("n") - (100 + percent) * differ
+    differing = F.concat(F.array_except("shingles", "led"), "missing")
+    return both.withColumn("missing", missing).select("leader", "kind", "label", slack.alias("slack"), differing.alias("differing"))
 
 
 def _with_partners(members: DataFrame, percent: int) -> DataFrame:
@@ -135,9 +151,10 @@ def _with_partners(members: DataFrame, percent: int) -> DataFrame:
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` whose classes ``kind`` and ``to`` have similar enough sets."""
-    both = pairs.join(sets, "kind").join(sets.withColumnsRenamed({"kind": "to", "shingles": "shingles_to"}), "to")
+    other = sets.select(F.col("kind").alias("to"), F.col("n").alias("n_to"), F.col("shingles").alias("shingles_to"))
     common = F.size(F.array_intersect("shingles", "shingles_to"))
-    return both.where(100 * common >= percent * (F.size("shingles") + F.size("shingles_to") - common)).select(pairs.columns)
+    near = 100 * common >= percent * (F.col("n") + F.col("n_to") - common)
+    return pairs.join(sets, "kind").join(other, "to").where(near).select(pairs.columns)
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -152,13 +169,9 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
 def link_similar(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """(kind, label) for all of ``labels``, where similar classes that share a list (key, kind) have equal labels.
 
-    ``labels`` names the groups known so far. Sets that share too many of their shingles with no other set are left alone.
+    ``sets`` come from ``shared_sets``; ``labels`` names the groups known so far.
     """
-    each = sets.select("kind", F.explode("shingles").alias("shingle"))
-    known = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    shared = each.join(known, "shingle").groupBy("kind").agg(F.count("*").alias("shared"))
-    rank = sets.join(shared, "kind").where(100 * F.col("shared") >= percent * F.size("shingles"))
-    rank = stage(rank.select("kind", F.struct(F.size("shingles") - F.col("shared"), F.xxhash64("kind")).alias("rank")), "shared-sets")
+    rank = sets.select("kind", "rank")
     classes = rank.count()
     while True:
         named = lists.join(rank, "kind").join(labels, "kind")
