@@ -34,7 +34,7 @@ from feedmart.operators.components import connected_components
 
 SHINGLE = 5
 MEMBERS_PER_COPY = 1000
-PAIRS_PER_CLASS = 8
+PAIRS_PER_CLASS = 40
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,6 +173,7 @@ def link_similar(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     """
     rank = sets.select("kind", "rank")
     classes = rank.count()
+    lists = lists.select("key", "kind", F.lit(0).alias("slack"), F.lit(0).alias("differ"))
     while True:
         named = lists.join(rank, "kind").join(labels, "kind")
         leaders = named.groupBy("key").agg(F.min_by("kind", "rank").alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
@@ -180,10 +181,12 @@ def link_similar(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent:
         pairs = leaders.agg(F.sum(F.expr("n * (n - 1.0) / 2"))).first()[0]
         if not pairs:
             return labels
-        named = named.join(leaders, "key").select("key", "leader", "kind", "label")
+        named = named.join(leaders, "key")
         if pairs <= PAIRS_PER_CLASS * classes:
-            other = named.select("key", F.col("kind").alias("to"), F.col("label").alias("to_label"))
-            left = named.join(other, "key").where("kind < to and label <> to_label").select("kind", "label", "to", "to_label").distinct()
+            other = named.select("key", *[F.col(c).alias(f"to_{c}") for c in ("kind", "label", "slack", "differ")])
+            may_share = -(F.col("slack") + F.col("to_slack")) <= 2 * (100 + percent) * F.least("differ", "to_differ")
+            left = named.join(other, "key").where(may_share & F.expr("kind < to_kind and label <> to_label"))
+            left = left.select("kind", "label", F.col("to_kind").alias("to"), "to_label").distinct()
             return _joined(labels, similar(left, sets, percent).select("label", "to_label"))
         members = stage(_differences(named.select("leader", "kind", "label").distinct(), sets, percent), "set-differences")
         top = members.groupBy("leader").agg(F.max(F.struct("slack", "label")).alias("top"))
@@ -192,8 +195,8 @@ def link_similar(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent:
         members = members.drop("label").join(labels, "kind")
         members = _with_partners(stage(_with_partners(members, percent), "shared-differences"), percent)
         rarest = F.slice("differing", 1, (F.size("differing") - F.col("needed") + 1).cast("int"))
-        each = members.select("leader", "kind", F.explode(rarest).alias("shingle"))
-        lists = stage(each.select(F.xxhash64("leader", "shingle").alias("key"), "kind"), "difference-lists")
+        each = members.select("leader", "kind", "slack", F.size("differing").alias("differ"), F.explode(rarest).alias("shingle"))
+        lists = stage(each.select(F.xxhash64("leader", "shingle").alias("key"), "kind", "slack", "differ"), "difference-lists")
 
 
 def components(marks: DataFrame, labels: DataFrame) -> DataFrame:
