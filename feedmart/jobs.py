@@ -18,11 +18,13 @@ from pyspark.sql import types as T
 
 from feedmart import schemas
 from feedmart.functions.dates import as_of_literal
-from feedmart.operators import approx, classify, harmonise, landing, metrics, quality, stories
+from feedmart.operators import approx, classify, harmonise, landing, metrics, quality, revise, stories
+from feedmart.plans import bucketed_core
 from feedmart.plans import load as load_plan
 from feedmart.plans import mart as mart_plan
 from feedmart.plans import refresh as refresh_plan
 from feedmart.plans import snapshots as snapshot_plan
+from feedmart.plans.bucketed_core import BucketedCore
 from feedmart.session import work_dir
 from feedmart.sources import rss, sinks
 from feedmart.sources.tables import Warehouse, read_parquet, read_table
@@ -205,6 +207,33 @@ def core_repair_report(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.schema(report.schema).parquet(out)
 
 
+def _bucketed_core(spark: SparkSession, root: str, core_dir: str | None) -> BucketedCore:
+    return BucketedCore.open(spark, core_dir or work_dir(spark, "core_bucketed"), _core(spark, root))
+
+
+def core_bucketed_load(spark: SparkSession, root: str, core_dir: str | None = None) -> DataFrame:
+    """The incremental load into a core bucketed by article, whose loaded ids are not shuffled; return the appended rows."""
+    return bucketed_core.load(_bucketed_core(spark, root, core_dir), _raw(spark, root), Taxonomy.load(spark, root))
+
+
+def core_revision_merge(spark: SparkSession, root: str, core_dir: str | None = None) -> DataFrame:
+    """Apply publishers' later edits to loaded articles; return the whole core with the changed rows marked."""
+    return bucketed_core.merge_revisions(_bucketed_core(spark, root, core_dir), _raw(spark, root), Taxonomy.load(spark, root))
+
+
+def core_recategorise(spark: SparkSession, root: str, core_dir: str | None = None) -> DataFrame:
+    """File loaded articles under the categories that raw and the taxonomy give them now; return the changes."""
+    return bucketed_core.recategorise(_bucketed_core(spark, root, core_dir), _raw(spark, root), Taxonomy.load(spark, root))
+
+
+def core_spelling_recovery(spark: SparkSession, root: str, core_dir: str | None = None) -> DataFrame:
+    """Append articles whose publisher or label is spelled differently from the registry; return the appended rows."""
+    core_dir = core_dir or work_dir(spark, "core_data")
+    core = load_plan.read_core_layer(spark, core_dir, _core(spark, root))
+    found = revise.respelled_items(_raw(spark, root), core, Taxonomy.load(spark, root))
+    return load_plan.read_batch(spark, core_dir, load_plan.append_core(found, core_dir))
+
+
 def order_core(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Core rows by publisher id then newest first, numbered; core is rewritten sorted the same way."""
     out = out or work_dir(spark, "core_sorted")
