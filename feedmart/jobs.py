@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from feedmart import schemas
 from feedmart.functions.dates import as_of_literal
-from feedmart.operators import approx, classify, harmonise, landing, metrics, quality, revise, stories
+from feedmart.operators import approx, classify, harmonise, landing, metrics, quality, revise, stories, words
 from feedmart.plans import bucketed_core
 from feedmart.plans import load as load_plan
 from feedmart.plans import mart as mart_plan
@@ -35,6 +35,7 @@ _LOG = logging.getLogger(__name__)
 REPORT_AS_OF = "2025-11-30 12:00:00"
 PREVIOUS_AS_OF = "2025-11-29 12:00:00"
 BACKFILL_START = "2025-11-01"
+HISTORY_LOADED = "2025-11-20"
 PERIOD_START = "2025-09-01"
 PERIOD_END = "2025-11-30"
 
@@ -193,6 +194,14 @@ def core_full_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
     return load_plan.rebuild_core(spark, _raw(spark, root), Taxonomy.load(spark, root), out)
 
 
+def core_rebuild_dated_taxonomy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild core with the label links that were in force when each article landed; publish and return it."""
+    history = read_table(spark, root, "link_history")
+    rebuilt = harmonise.core_of_dated_links(_raw(spark, root), Taxonomy.load(spark, root), history).repartition("news_id")
+    version = sinks.publish_version(rebuilt, out or work_dir(spark, "core_dated"))
+    return read_parquet(spark, version, schemas.extended(schemas.CORE, ("loaded_on", T.DateType())))
+
+
 def core_repair(spark: SparkSession, root: str, out: str | None = None, report_out: str | None = None) -> DataFrame:
     """Publish a repaired core and store how many rows were removed for each reason; return the repaired rows."""
     core_repair_report(spark, root, report_out)
@@ -422,12 +431,32 @@ def mart_history_backfill(
     return refresh_plan.read_snapshots(spark, out).where(F.col("snapshot_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def mart_history_incremental(
+    spark: SparkSession, root: str, out: str | None = None, start: str = BACKFILL_START, loaded: str = HISTORY_LOADED, end: str = PERIOD_END
+) -> DataFrame:
+    """Keep a history of daily marts over two runs: one up to ``loaded``, and one up to ``end`` after a core load.
+
+    The second run leaves the days of the first as they are stored. Returns the whole history.
+    """
+    out = out or work_dir(spark, "mart_history")
+    core, taxonomy = _core(spark, root), Taxonomy.load(spark, root)
+    snapshot_plan.extend_history(core, taxonomy, out, start, loaded)
+    grown = core.unionByName(core_load(spark, root))
+    snapshot_plan.extend_history(grown, taxonomy, out, start, end)
+    return refresh_plan.read_snapshots(spark, out)
+
+
 def mart_snapshot_diff(spark: SparkSession, root: str, old_as_of: str = PREVIOUS_AS_OF, new_as_of: str = REPORT_AS_OF) -> DataFrame:
     return snapshot_plan.mart_snapshot_diff(
         _core(spark, root), Taxonomy.load(spark, root), as_of_literal(old_as_of), as_of_literal(new_as_of)
     )
 
 
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten headline words that rise most in each category on each day, compared with the week before."""
+    return words.trending_words(_core(spark, root))
+
+
 # --- approximate statistics -------------------------------------------------------
 
 
@@ -435,6 +464,18 @@ def approx_distinct_articles_by_day(spark: SparkSession, root: str) -> DataFrame
     return approx.approx_distinct_articles_by_day(_core(spark, root))
 
 
+def distinct_articles_any_period(
+    spark: SparkSession, root: str, first_month: str = "2025-05-01", months: int = 7, out: str | None = None
+) -> DataFrame:
+    """Distinct articles per category in every run of whole months, from one stored sketch per category and day."""
+    out = out or work_dir(spark, "article_sketches")
+    sinks.replace_partitions(approx.daily_sketches(_core(spark, root)).repartition("day"), out, ["day"])
+    sketches = spark.read.schema("category_id bigint, sketch binary, day date").parquet(out)
+    month = spark.range(months).select(F.add_months(F.lit(first_month).cast("date"), F.col("id").cast("int")).alias("first_day"))
+    last = month.select(F.last_day("first_day").alias("last_day"))
+    return approx.articles_in_periods(sketches, month.join(last, F.col("first_day") <= F.col("last_day")))
+
+
 def approx_category_totals(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_category_totals(_core(spark, root))
 

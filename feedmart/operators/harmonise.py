@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.sources.taxonomy import Taxonomy
+from feedmart.sources.taxonomy import Taxonomy, broadcast_if_small
 
 RAW_COLUMNS = ["guid", "source_name", "link", "title", "category", "pub_date", "ingest_date"]
 CORE_COLUMNS = ["news_id", "category_id", "source_id", "pub_date", "link", "title"]
@@ -146,6 +146,21 @@ def first_landing_only(candidates: DataFrame) -> DataFrame:
     )
 
 
+def core_of_dated_links(raw: DataFrame, taxonomy: Taxonomy, link_history: DataFrame) -> DataFrame:
+    """Core from all of raw, each article filed by the label links in force on the day it first could be loaded.
+
+    ``link_history`` links a label to a category from ``valid_from`` until the day before ``valid_to``, or without
+    end. The result has that day as ``loaded_on``; later rows and links never change an article.
+    """
+    links = broadcast_if_small(link_history).select("source_category_id", "category_id", "valid_from", "valid_to")
+    labels = taxonomy.small("source_categories").select("source_category_id", F.col("label").alias("_label"))
+    dated = broadcast_if_small(labels.join(links, "source_category_id"))
+    in_force = (F.col("ingest_date") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("ingest_date") < F.col("valid_to")))
+    filed = resolve_source(loadable(raw), taxonomy).join(dated, (F.col("category") == F.col("_label")) & in_force)
+    first = first_landing_only(filed.select(F.col("guid").alias("news_id"), *CORE_COLUMNS[1:], "ingest_date"))
+    return keep_first(first, ["news_id", "category_id"]).withColumnRenamed("ingest_date", "loaded_on")
+
+
 def core_repair(core: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Core rows with orphans removed and one version kept per (news_id, category_id)."""
     valid = core.join(taxonomy.small("categories").select("category_id"), "category_id", "left_semi").join(

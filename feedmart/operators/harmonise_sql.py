@@ -121,3 +121,19 @@ UNION ALL SELECT 'orphan_source', in_category - valid_rows FROM counts
 UNION ALL SELECT 'exact_repeat', valid_rows - distinct_rows FROM counts
 UNION ALL SELECT 'other_version', distinct_rows - kept_rows FROM counts
 """
+
+CORE_OF_DATED_LINKS_SQL = f"""
+WITH cand AS (
+  SELECT r.guid AS news_id, h.category_id, s.source_id, r.pub_date, r.link, r.title, r.ingest_date
+  FROM raw_data r
+  JOIN sources s ON r.source_name = s.source_name
+  JOIN source_categories l ON r.category = l.label
+  JOIN link_history h ON h.source_category_id = l.source_category_id
+    AND r.ingest_date >= h.valid_from AND (h.valid_to IS NULL OR r.ingest_date < h.valid_to)
+  WHERE r.guid IS NOT NULL AND r.pub_date IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY news_id, category_id ORDER BY {KEEP_FIRST_ORDER}) AS rn FROM cand
+  WHERE ingest_date = (SELECT min(ingest_date) FROM cand c WHERE c.news_id = cand.news_id)
+)
+SELECT news_id, category_id, source_id, pub_date, link, title, ingest_date AS loaded_on FROM ranked WHERE rn = 1
+"""

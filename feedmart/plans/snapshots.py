@@ -28,6 +28,8 @@ from feedmart.functions.dates import iso_weekday, pub_day
 from feedmart.operators.metrics import WEEKDAYS
 from feedmart.plans.mart import category_mart
 from feedmart.schemas import MART_COLUMNS
+from feedmart.sources import sinks
+from feedmart.sources.tables import path_exists
 from feedmart.sources.taxonomy import Taxonomy
 
 
@@ -135,6 +137,19 @@ def mart_history(core: DataFrame, taxonomy: Taxonomy, start, end) -> DataFrame:
     return out.select("snapshot_date", *cols)
 
 
+def extend_history(core: DataFrame, taxonomy: Taxonomy, path: str, start: str, end: str) -> None:
+    """Add the days after the last stored snapshot, or from ``start`` on if there is none, up to ``end``.
+
+    Stored days are neither read for this nor written again; a second run adds nothing.
+    """
+    spark = core.sparkSession
+    if path_exists(spark, path):
+        last = spark.read.schema("snapshot_date date").parquet(path).agg(F.max("snapshot_date")).first()[0]
+        start = str(last + _dt.timedelta(days=1)) if last else start
+    if start <= end:
+        sinks.append_partitioned(mart_history(core, taxonomy, start, end).repartition("snapshot_date"), path, ["snapshot_date"])
+
+
 def mart_snapshot_diff(core: DataFrame, taxonomy: Taxonomy, old_as_of: Column, new_as_of: Column) -> DataFrame:
     """How each (category, publisher) row changed between the marts of two run instants."""
     measures = [
@@ -165,8 +180,3 @@ def mart_snapshot_diff(core: DataFrame, taxonomy: Taxonomy, old_as_of: Column, n
             zero("new_number_of_news_by_category_and_source_last_day") - zero("old_number_of_news_by_category_and_source_last_day")
         ).alias("delta_last_day"),
     )
-
-
-def date_range(start: str, end: str) -> list[_dt.date]:
-    a, b = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
-    return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]

@@ -54,6 +54,14 @@ SOURCE_CATEGORIES = _struct(("source_category_id", _L), ("source_id", _L), ("lab
 
 CATEGORIES_RELATIONSHIP = _struct(("category_id", _L), ("source_category_id", _L))
 
+LINK_HISTORY = _struct(
+    ("link_id", _L),
+    ("category_id", _L),
+    ("source_category_id", _L),
+    ("valid_from", _D),
+    ("valid_to", _D),
+)
+
 MART = _struct(
     ("category_id", _L),
     ("category_name", _S),
@@ -83,6 +91,7 @@ TABLES: dict[str, T.StructType] = {
     "sources": SOURCES,
     "source_categories": SOURCE_CATEGORIES,
     "categories_relationship": CATEGORIES_RELATIONSHIP,
+    "link_history": LINK_HISTORY,
     "mart_data": MART,
 }
 

@@ -63,6 +63,11 @@ def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     return counts
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, which is counted first."""
+    return F.broadcast(df) if _row_counts({"table": df})["table"] <= max_rows else df
+
+
 @dataclass(frozen=True)
 class Taxonomy:
     categories: DataFrame
