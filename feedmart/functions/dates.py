@@ -55,6 +55,12 @@ def iso_weekday(ts: Column) -> Column:
     return (F.weekday(ts) + 1).cast("int")
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970, whatever the session time zone."""
+    second = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000 + (F.hour(ts) * 60 + F.minute(ts)).cast("long") * 60_000_000 + second
+
+
 def week_start(ts: Column) -> Column:
     """The Monday that starts the ISO week of ``ts``."""
     return F.date_trunc("week", ts).cast("date")

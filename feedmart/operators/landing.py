@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.dates import pub_day
+from feedmart.functions.dates import pub_day, wall_micros
 
 ITEM_COLUMNS = ["guid", "source_name", "link", "title", "category", "pub_date"]
 
@@ -54,9 +54,7 @@ def article_revisions(raw: DataFrame) -> DataFrame:
 
 def whole_hours(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end`` (both wall-clock), rounded down."""
-    of_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-    seconds = F.date_diff(F.to_date(end), F.to_date(start)).cast("long") * 86400 + of_day(end) - of_day(start)
-    return F.floor(seconds / 3600)
+    return F.floor((wall_micros(end) - wall_micros(start)) / 3_600_000_000)
 
 
 def lag_days(raw: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.dates import wall_micros
 from feedmart.functions.text import title_key
 from feedmart.operators import harmonise
 from feedmart.sources.taxonomy import Taxonomy
@@ -18,11 +19,10 @@ EDITED = ["pub_date", "link", "title"]
 
 def _latest_first() -> Column:
     """Sort key of an item's raw rows: latest landing, then latest publication, then least link and title; NULLs last."""
-    age = F.expr("timestampdiff(MICROSECOND, pub_date, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
     return F.struct(
         (-F.unix_date("ingest_date")).alias("landed"),
         F.col("pub_date").isNull().alias("undated"),
-        age.alias("age"),
+        (-wall_micros(F.col("pub_date"))).alias("age"),
         harmonise.version_order("link", "title").alias("text"),
     )
 
