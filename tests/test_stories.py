@@ -112,6 +112,15 @@ def test_near_duplicates_are_found_beside_many_headlines_of_one_publisher(spark)
     assert len(found) >= 0.9 * len(titles) and all(r["source_id_a"] != r["source_id_b"] for r in found)
 
 
+def test_only_headline_keys_are_copied_into_the_bands(spark):
+    from feedmart.operators.stories import near_duplicate_titles
+
+    core = spark.range(9).selectExpr("id as news_id", "id as source_id", "concat('word ', id) as title", "timestamp_ntz'2025-01-01 00:00:00' as pub_date")
+    plan = near_duplicate_titles(core)._jdf.queryExecution().sparkPlan().toString()
+    copied = re.findall(r"Generate posexplode.*, \[([^\[]*)\], (?:false|true), \[number", plan)
+    assert copied and all(re.sub(r"#\d+L?", "", columns) == "title_key, only_source" for columns in copied)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approximate_counts_within_bounds(spark, scale):
     root = data_dir(scale)
