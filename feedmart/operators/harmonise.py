@@ -96,19 +96,22 @@ def keep_first(rows: DataFrame, keys: list[str], order: list[str] = ORDER_COLUMN
     """One row per ``keys``: the least row by ``order`` (ascending, NULLs last).
 
     Implemented as ``min`` over an ordering struct, a partial aggregate, instead
-    of a window, so a hot key never has to be sorted in one task. With
-    ``count_versions`` the rows are first made distinct and ``versions`` counts
-    the distinct rows each key had.
+    of a window, so a hot key never has to be sorted in one task. The partial
+    aggregate sorts whole rows, and one file split can unpack to gigabytes of
+    them; so rows are first dealt into shuffle partitions, those of a hot key into
+    as many as there are splits. With ``count_versions`` the rows are first made
+    distinct and ``versions`` counts the distinct rows each key had.
     """
     value_cols = [c for c in rows.columns if c not in keys]
     rest = [c for c in value_cols if c not in order]
-    packed = F.struct(version_order(*order).alias("o"), *[F.col(c) for c in order + rest])
-    source = rows.distinct() if count_versions else rows
+    packed = F.struct(version_order(*order).alias("o"), *[F.col(c) for c in rest])
+    dealt = rows.repartition(*keys, F.spark_partition_id())
+    source = dealt.distinct() if count_versions else dealt
     aggs = [F.min(packed).alias("_first")]
     if count_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     picked = source.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col(f"_first.{c}").alias(c) for c in value_cols]
+    out = [F.col(k) for k in keys] + [F.col(f"_first.o.{c}" if c in order else f"_first.{c}").alias(c) for c in value_cols]
     if count_versions:
         out.append(F.col("versions"))
     return picked.select(*out).select(*rows.columns, *(["versions"] if count_versions else []))

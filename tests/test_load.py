@@ -82,3 +82,11 @@ def test_keep_first_prefers_non_null_values(spark):
     )
     got = sorted(tuple(r) for r in load_plan.harmonise.keep_first(rows, ["k", "g"], order=["v", "t"]).collect())
     assert got == [("a", 1, 5, "y"), ("b", 2, 3, "z")]
+
+
+def test_keep_first_deals_rows_out_before_it_sorts_them(spark, tmp_path):
+    spark.range(10).selectExpr("id % 3 k", "string(id) t").write.parquet(str(tmp_path / "rows"))
+    firsts = load_plan.harmonise.keep_first(spark.read.parquet(str(tmp_path / "rows")), ["k"], order=["t"])
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Sort ")
+    assert sorted(map(tuple, firsts.collect())) == [(0, "0"), (1, "1"), (2, "2")]
