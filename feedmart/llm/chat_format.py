@@ -27,22 +27,33 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.token_ids import encoder
+from feedmart.session import work_dir
 
 START, SEPARATOR, END = "<|start|>", "<|text|>", "<|end|>"
 CONTROL = r"(?=\||/?s>|/?INST\])"
 TREE_TOKENS = 32_768
+TREES_PER_FILE = 64
 INTERVAL = "struct<start:int,end:int>"
 TREE = (
     "input_ids array<int>, position_ids array<int>, "
     f"turns array<struct<start:int,end:int,loss:{INTERVAL},attends:array<{INTERVAL}>>>, "
     "conversations array<struct<conv_id:bigint,last_turn:int>>"
 )
+_INTERVAL = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_TURN = pa.struct({"start": pa.int32(), "end": pa.int32(), "loss": _INTERVAL, "attends": pa.list_(_INTERVAL)})
+_TREE = pa.schema(
+    {
+        "input_ids": pa.list_(pa.int32()),
+        "position_ids": pa.list_(pa.int32()),
+        "turns": pa.list_(_TURN),
+        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_turn": pa.int32()})),
+    }
+)
 SUMMARY = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -90,72 +101,86 @@ class Tree:
             self.size += size
         self.conversations.append({"conv_id": conv_id, "last_turn": self.path[-1][1]})
 
-    def row(self) -> dict:
+    def batch(self) -> pa.RecordBatch:
         flat = lambda arrays: np.concatenate(arrays).astype(np.int32)
-        return {
-            "input_ids": flat(self.ids),
-            "position_ids": flat(self.positions),
-            "turns": self.turns,
-            "conversations": self.conversations,
-        }
+        columns = [flat(self.ids)], [flat(self.positions)], [self.turns], [self.conversations]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _TREE)], schema=_TREE)
+
+
+def few_rows(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """At most ``n`` rows at a time, since nested values take many times their size as Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, n):
+            yield batch.slice(first, n)
 
 
 def conversation_trees(conversations: DataFrame, tokenizer: str, tree_tokens: int = TREE_TOKENS) -> DataFrame:
     """One row per prefix tree, from rows conv_id, turn, role and text."""
 
-    def grow(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, tree = encoder(tokenizer, spaces=True).encode, Tree()
-        for frame in frames:
-            for first in range(0, len(frame), 200):
-                part = frame.iloc[first : first + 200]
-                turns = [[(t["role"], t["text"]) for t in row] for row in part["turns"]]
-                texts = [s for row in turns for role, text in row for s in (START + escape(role) + SEPARATOR, escape(text), END)]
-                ids, sizes = encode(pa.array(texts, pa.string()))
-                runs = iter(np.split(ids, np.cumsum(sizes)[:-1]))
-                for conv_id, row in zip(part["conv_id"], turns):
-                    tree.add(None if pd.isna(conv_id) else int(conv_id), row, [[next(runs) for _ in range(3)] for _ in row])
-                    if tree.size >= tree_tokens:
-                        yield pd.DataFrame([tree.row()])
-                        tree = Tree()
+        for part in few_rows(batches, 200):
+            turns = [[(t["role"], t["text"]) for t in row] for row in part["turns"].to_pylist()]
+            texts = [s for row in turns for role, text in row for s in (START + escape(role) + SEPARATOR, escape(text), END)]
+            ids, sizes = encode(pa.array(texts, pa.string()))
+            runs = iter(np.split(ids, np.cumsum(sizes)[:-1]))
+            for conv_id, row in zip(part["conv_id"].to_pylist(), turns):
+                tree.add(conv_id, row, [[next(runs) for _ in range(3)] for _ in row])
+                if tree.size >= tree_tokens:
+                    yield tree.batch()
+                    tree = Tree()
         if tree.conversations:
-            yield pd.DataFrame([tree.row()])
+            yield tree.batch()
 
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     turns = conversations.select(F.col("conv_id").cast("long"), F.struct("turn", text("role"), text("text")).alias("t"))
     rows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     path = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
     ordered = rows.withColumn("path", path).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return ordered.select("conv_id", "turns").mapInPandas(grow, TREE)
+    return ordered.select("conv_id", "turns").mapInArrow(grow, TREE)
+
+
+def stored_trees(trees: DataFrame) -> DataFrame:
+    """``trees`` written to shared storage and read back.
+
+    A file holds few trees: Spark unpacks thousands of rows of a file at once, which would be gigabytes of token ids.
+    """
+    path = work_dir(trees.sparkSession, "chat-trees")
+    trees.write.option("maxRecordsPerFile", TREES_PER_FILE).parquet(path)
+    return trees.sparkSession.read.schema(trees.schema).parquet(path)
 
 
 def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
     """What each conversation says according to its tree: digests of its turns and of the text under the mask."""
     mark = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*){re.escape(END)}", re.DOTALL)
+    names, kinds = zip(*(c.split() for c in SUMMARY.split(", ")))
+    types = [pa.int64() if kind == "long" else pa.string() for kind in kinds]
 
-    def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(tokenizer, spaces=True).tokenizer.decode
-        for frame in frames:
-            for ids, turns, conversations in zip(frame["input_ids"], frame["turns"], frame["conversations"]):
-                text = lambda span: decode(ids[span["start"] : span["end"]].tolist(), skip_special_tokens=False)
-                place = {turn["start"]: k for k, turn in enumerate(turns)}
-                said = []
-                for turn in turns:
-                    whole = text(turn)
-                    role, content = map(unescape, mark.fullmatch(whole).groups())
-                    said.append((role, content, unescape(text(turn["loss"])), len(whole)))
-                rows = []
-                for conversation in conversations:
-                    path = []
-                    for interval in turns[conversation["last_turn"]]["attends"]:
-                        at = interval["start"]
-                        while at < interval["end"]:
-                            path.append(said[place[at]])
-                            at = turns[place[at]]["end"]
-                    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
-                    loss = "".join(p[2] for p in path)
-                    all_turns = "".join(f"{p[0]}\n{p[1]}\n" for p in path)
-                    rows.append((conversation["conv_id"], len(path), digest(all_turns), len(loss), digest(loss), sum(p[3] for p in path)))
-                out = pd.DataFrame(rows, columns=[c.split()[0] for c in SUMMARY.split(", ")])
-                yield out.astype({"conv_id": "Int64"})
-
-    return trees.mapInPandas(read, SUMMARY)
+        for tree in few_rows(batches, 1):
+            ids, turns, conversations = (tree[c][0] for c in ("input_ids", "turns", "conversations"))
+            ids, turns, conversations = ids.values.to_numpy(), turns.as_py(), conversations.as_py()
+            text = lambda span: decode(ids[span["start"] : span["end"]].tolist(), skip_special_tokens=False)
+            place = {turn["start"]: k for k, turn in enumerate(turns)}
+            said = []
+            for turn in turns:
+                whole = text(turn)
+                role, content = map(unescape, mark.fullmatch(whole).groups())
+                said.append((role, content, unescape(text(turn["loss"])), len(whole)))
+            rows = []
+            for conversation in conversations:
+                path = []
+                for interval in turns[conversation["last_turn"]]["attends"]:
+                    at = interval["start"]
+                    while at < interval["end"]:
+                        path.append(said[place[at]])
+                        at = turns[place[at]]["end"]
+                digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+                loss = "".join(p[2] for p in path)
+                all_turns = "".join(f"{p[0]}\n{p[1]}\n" for p in path)
+                rows.append((conversation["conv_id"], len(path), digest(all_turns), len(loss), digest(loss), sum(p[3] for p in path)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return trees.select("input_ids", "turns", "conversations").mapInArrow(read, SUMMARY)

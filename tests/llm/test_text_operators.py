@@ -9,9 +9,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.llm import near_duplicates, packing, personal_data, quality, token_counts, url_filter
-from feedmart.llm.chat_format import conversation_trees, escape, read_conversations, unescape
+from feedmart.llm.chat_format import TREES_PER_FILE, conversation_trees, escape, read_conversations, stored_trees, unescape
 from feedmart.llm.decontamination import benchmark_leaks
 from feedmart.llm.line_dedup import dedup_lines
 from feedmart.llm.token_files import read_token_files, with_starts, write_token_files
@@ -187,3 +188,12 @@ def test_conversations_read_back(spark):
     assert all(len(t["input_ids"]) == len(t["position_ids"]) for t in trees.collect())
     assert all(unescape(escape(t)) == t and not re.search(r"<\||</s>|\[INST", escape(t)) for t in ("<|a", "<\\\\|", "</s>[INST]"))
     assert conversation_trees(rows.limit(0), BYTE_BPE).count() == 0
+
+
+def test_stored_trees_lie_in_small_files(spark):
+    # Turns made up for this test.
+    rows = spark.range(3 * TREES_PER_FILE).selectExpr("id conv_id", "0 turn", "'user' role", "concat('question ', id) text").coalesce(1)
+    trees = stored_trees(conversation_trees(rows, BYTE_BPE, tree_tokens=1).coalesce(1))
+    files = trees.groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 3 * TREES_PER_FILE and max(f["count"] for f in files) <= TREES_PER_FILE
+    assert read_conversations(trees, BYTE_BPE).where("n_turns = 1").count() == 3 * TREES_PER_FILE
