@@ -38,7 +38,7 @@ CAPACITY = 2048
 BLOCK = 8192
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 4
+GENERATIONS = 100
 ILL_FILLED = 0.98
 
 Groups = list[list[int]]
@@ -106,13 +106,15 @@ def evolve(sizes: list[int], elites: list[Groups], capacity: int, seed: int, gen
         early = set(rng.sample(items, len(items) // 2))
         half = best_fit(sizes, sorted(early), [], capacity)
         population.append(best_fit(sizes, [i for i in items if i not in early], half, capacity))
+    ranked = [(fitness(sizes, groups), groups) for groups in population]
     for _ in range(generations):
-        giver, taker = rng.sample(population, 2)
-        population.append(cross(sizes, giver, taker, capacity, rng))
-        population.remove(max(population, key=lambda g: fitness(sizes, g)))
-        if min(map(len, population)) == least:
+        if min(len(groups) for _, groups in ranked) == least:
             break
-    return full + min(population, key=lambda g: fitness(sizes, g))
+        (_, giver), (_, taker) = rng.sample(ranked, 2)
+        child = cross(sizes, giver, taker, capacity, rng)
+        ranked.append((fitness(sizes, child), child))
+        ranked.remove(max(ranked, key=lambda r: r[0]))
+    return full + min(ranked, key=lambda r: r[0])[1]
 
 
 def _groups(homes: Iterable[int]) -> Groups:

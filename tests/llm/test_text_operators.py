@@ -197,3 +197,12 @@ def test_stored_trees_lie_in_small_files(spark):
     files = trees.groupBy(F.input_file_name()).count().collect()
     assert sum(f["count"] for f in files) == 3 * TREES_PER_FILE and max(f["count"] for f in files) <= TREES_PER_FILE
     assert read_conversations(trees, BYTE_BPE).where("n_turns = 1").count() == 3 * TREES_PER_FILE
+
+
+def test_packing_goes_on_for_many_generations(monkeypatch):
+    sizes = [560 + 37 * i % 200 for i in range(300)]
+    crossings, cross = [], packing.cross
+    monkeypatch.setattr(packing, "cross", lambda *args: crossings.append(1) or cross(*args))
+    groups = packing.evolve(sizes, [], 2048, seed=1)
+    assert sorted(i for g in groups for i in g) == list(range(300))
+    assert len(crossings) >= 100 or len(groups) == -(-sum(sizes) // 2048)
