@@ -27,6 +27,7 @@ from feedmart.sources.taxonomy import Taxonomy, broadcast_if_small
 RAW_COLUMNS = ["guid", "source_name", "link", "title", "category", "pub_date", "ingest_date"]
 CORE_COLUMNS = ["news_id", "category_id", "source_id", "pub_date", "link", "title"]
 ORDER_COLUMNS = ["pub_date", "source_id", "link", "title"]
+ROWS_PER_TASK = 250_000
 
 
 def match_labels(raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -92,25 +93,33 @@ def version_order(*columns: str) -> Column:
     return F.struct(*fields)
 
 
+def _tasks(rows: DataFrame) -> list[int]:
+    """How many tasks many rows need so that none sorts more than ``ROWS_PER_TASK``; nothing for few rows."""
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    return [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+
+
 def keep_first(rows: DataFrame, keys: list[str], order: list[str] = ORDER_COLUMNS, count_versions: bool = False) -> DataFrame:
     """One row per ``keys``: the least row by ``order`` (ascending, NULLs last).
 
-    Implemented as ``min`` over an ordering struct, a partial aggregate, instead
-    of a window, so a hot key never has to be sorted in one task. The partial
-    aggregate sorts whole rows, and one file split can unpack to gigabytes of
-    them; so rows are first dealt into shuffle partitions, those of a hot key into
-    as many as there are splits. With ``count_versions`` the rows are first made
-    distinct and ``versions`` counts the distinct rows each key had.
+    Implemented as ``min`` over an ordering struct, an aggregate, instead of a
+    window, so a hot key never has to be sorted in one task. The aggregate sorts
+    whole rows, so these are dealt into as many tasks as their number asks for,
+    whatever the session's shuffle partitions: first by key and origin, those of a
+    hot key into as many as there are splits, then what is left by the first key.
+    With ``count_versions`` the rows are first made distinct and ``versions``
+    counts the distinct rows each key had.
     """
     value_cols = [c for c in rows.columns if c not in keys]
     rest = [c for c in value_cols if c not in order]
     packed = F.struct(version_order(*order).alias("o"), *[F.col(c) for c in rest])
-    dealt = rows.repartition(*keys, F.spark_partition_id())
-    source = dealt.distinct() if count_versions else dealt
-    aggs = [F.min(packed).alias("_first")]
+    tasks = _tasks(rows)
+    deal = lambda df: df.withColumn("_split", F.spark_partition_id()).repartition(*tasks, *keys, "_split")
+    source = deal(rows)
     if count_versions:
-        aggs.append(F.count(F.lit(1)).alias("versions"))
-    picked = source.groupBy(*keys).agg(*aggs)
+        source = deal(source.distinct().drop("_split").repartition(*tasks, *rows.columns).distinct())
+    parts = source.groupBy(*keys, "_split").agg(F.min(packed).alias("_first"), F.count(F.lit(1)).alias("versions"))
+    picked = parts.repartition(*tasks, keys[0]).groupBy(*keys).agg(F.min("_first").alias("_first"), F.sum("versions").alias("versions"))
     out = [F.col(k) for k in keys] + [F.col(f"_first.o.{c}" if c in order else f"_first.{c}").alias(c) for c in value_cols]
     if count_versions:
         out.append(F.col("versions"))

@@ -90,3 +90,11 @@ def test_keep_first_deals_rows_out_before_it_sorts_them(spark, tmp_path):
     plan = firsts._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("Sort ")
     assert sorted(map(tuple, firsts.collect())) == [(0, "0"), (1, "1"), (2, "2")]
+
+
+def test_keep_first_uses_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(load_plan.harmonise, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id % 400 k", "string(id) t")
+    firsts = load_plan.harmonise.keep_first(rows, ["k"], order=["t"])
+    assert firsts.rdd.getNumPartitions() == 100
+    assert {r["k"]: r["t"] for r in firsts.collect()} == {k: min(str(i) for i in range(k, 1000, 400)) for k in range(400)}
