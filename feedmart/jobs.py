daily_refresh: match shared labels once per category

Symptom: daily_refresh spills while it shuffles the candidate rows of a core load.
Evidence: A label owned by several publishers matched once per owner, so each raw row went into the shuffle about five times as equal copies; one task held 940 MB.
Fix: Loads now match a label text once per category. First versions are chosen in no fewer tasks than the session's shuffle partitions, so that comparing them with the loaded ids stays in these small tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 920 s, shuffle 5.36 -> 4.64 GB, spill 1.99 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1778 -> 104 MB; at 6 GB of input CPU 4989 -> 4076 s, shuffle 35.60 -> 28.55 GB, spill 13.88 -> 0.00 GB, read 9.51 -> 9.50 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 1141 -> 604 MB; with hot keys, at 1 GB of input CPU 1170 -> 976 s, shuffle 5.54 -> 4.75 GB, spill 1.88 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 1812 -> 104 MB.

@@ -197,7 +197,7 @@ def core_full_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
 def core_rebuild_dated_taxonomy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild core with the label links that were in force when each article landed; publish and return it."""
     history = read_table(spark, root, "link_history")
-    rebuilt = harmonise.core_of_dated_links(_raw(spark, root), Taxonomy.load(spark, root), history).repartition("news_id")
+    rebuilt = harmonise.core_of_dated_links(_raw(spark, root), Taxonomy.load(spark, root), history).repartition("loaded_on", "news_id")
     version = sinks.publish_version(rebuilt, out or work_dir(spark, "core_dated"))
     return read_parquet(spark, version, schemas.extended(schemas.CORE, ("loaded_on", T.DateType())))
 

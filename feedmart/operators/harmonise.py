@@ -47,17 +47,17 @@ def resolve_source(raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return joined.select(*cols)
 
 
-def harmonised_items(raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def harmonised_items(raw: DataFrame, taxonomy: Taxonomy, label_ids: bool = True) -> DataFrame:
     """Every raw row mapped to shared categories: one row per matching label id and linked category.
 
     No id, date or repeat filtering happens here; rows whose labels link to no
-    category vanish.
+    category vanish. Without ``label_ids`` a row comes once per category, also
+    when several publishers own its label.
     """
-    labels = taxonomy.label_map().withColumnRenamed("label", "_label")
+    labels = taxonomy.label_map(label_ids).withColumnRenamed("label", "_label")
     matched = raw.join(labels, raw["category"] == labels["_label"], "inner")
-    return resolve_source(matched, taxonomy).select(
-        "guid", "source_id", "category_id", "source_category_id", "pub_date", "link", "title", "ingest_date"
-    )
+    ids = ["source_category_id"] if label_ids else []
+    return resolve_source(matched, taxonomy).select("guid", "source_id", "category_id", *ids, "pub_date", "link", "title", "ingest_date")
 
 
 def loaded_ids(core: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def loadable(raw: DataFrame) -> DataFrame:
 
 def core_candidates(raw: DataFrame, taxonomy: Taxonomy, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows harmonised and projected onto core columns (plus any ``keep`` columns)."""
-    items = harmonised_items(loadable(raw), taxonomy)
+    items = harmonised_items(loadable(raw), taxonomy, label_ids=False)
     return items.select(F.col("guid").alias("news_id"), "category_id", "source_id", "pub_date", "link", "title", *keep)
 
 
@@ -94,9 +94,14 @@ def version_order(*columns: str) -> Column:
 
 
 def _tasks(rows: DataFrame) -> list[int]:
-    """How many tasks many rows need so that none sorts more than ``ROWS_PER_TASK``; nothing for few rows."""
+    """How many tasks many rows need so that none sorts more than ``ROWS_PER_TASK``; nothing for few rows.
+
+    With no fewer than the session's shuffle partitions, Spark joins what was chosen in these
+    tasks instead of dealing it into fewer, larger ones.
+    """
+    spark = rows.sparkSession
     tasks = -(-rows.count() // ROWS_PER_TASK)
-    return [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+    return [max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))] if tasks > spark.sparkContext.defaultParallelism else []
 
 
 def keep_first(rows: DataFrame, keys: list[str], order: list[str] = ORDER_COLUMNS, count_versions: bool = False) -> DataFrame:

@@ -111,14 +111,18 @@ class Taxonomy:
         df = getattr(self, name) if df is None else df
         return F.broadcast(df) if self.row_counts[name] <= self.max_broadcast_rows else df
 
-    def label_map(self) -> DataFrame:
+    def label_map(self, label_ids: bool = True) -> DataFrame:
         """``label, source_category_id, category_id``: every label id with each category linked to it.
 
         Labels without a link are absent; a label linked to two categories
         gives two rows. Both inputs are taxonomy tables, so this stays small.
+        Without ``label_ids`` each label text has one row per category, however
+        many publishers own a label of that text.
         """
         sc = self.small("source_categories").select("source_category_id", "label")
         bridge = self.small("categories_relationship")
         joined = sc.join(bridge, "source_category_id", "inner").select("label", "source_category_id", "category_id")
+        if not label_ids:
+            joined = joined.select("label", "category_id").distinct()
         bound = max(self.row_counts["source_categories"], self.row_counts["categories_relationship"])
         return F.broadcast(joined) if bound <= self.max_broadcast_rows else joined

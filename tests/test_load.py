@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart import jobs
+from feedmart import jobs, schemas
 from feedmart.operators import harmonise_sql
 from feedmart.plans import load as load_plan
 from feedmart.sources.tables import read_table
@@ -98,3 +99,40 @@ def test_keep_first_uses_more_tasks_for_more_rows(spark, monkeypatch):
     firsts = load_plan.harmonise.keep_first(rows, ["k"], order=["t"])
     assert firsts.rdd.getNumPartitions() == 100
     assert {r["k"]: r["t"] for r in firsts.collect()} == {k: min(str(i) for i in range(k, 1000, 400)) for k in range(400)}
+
+
+def _shared_label_taxonomy(spark) -> Taxonomy:
+    """Two publishers own the label News; both file it under category 1, one also under 2."""
+    return Taxonomy.from_frames(
+        spark.createDataFrame([(1, "World"), (2, "Economy")], "category_id long, category_name string"),
+        spark.createDataFrame([(1, "Paper", ""), (2, "Wire", "")], "source_id long, source_name string, url_rss string"),
+        spark.createDataFrame([(1, 1, "News"), (2, 2, "News"), (3, 2, None)], "source_category_id long, source_id long, label string"),
+        spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2)], "source_category_id long, category_id long"),
+    )
+
+
+def _raw_rows(spark, rows):
+    at = lambda day: None if day is None else dt.datetime(2025, 11, day)
+    full = [(guid, source, link, "t", label, at(day), dt.date(2025, 11, 20)) for guid, source, link, label, day in rows]
+    return spark.createDataFrame(full, schemas.RAW)
+
+
+def test_labels_of_several_publishers_give_one_candidate_per_category(spark):
+    taxonomy = _shared_label_taxonomy(spark)
+    rows = [("a", "Paper", "x", "News", 1), ("a", "Paper", "x", "News", 1), ("b", "Wire", None, None, 1), (None, "Wire", "x", "News", 1), ("c", "Wire", "x", "News", None)]
+    raw = _raw_rows(spark, rows)
+    candidates = load_plan.harmonise.core_candidates(raw, taxonomy).select("news_id", "category_id").collect()
+    assert sorted(map(tuple, candidates)) == [("a", 1), ("a", 1), ("a", 2), ("a", 2)]
+    assert load_plan.harmonise.harmonised_items(raw, taxonomy).count() == 12
+
+
+def test_large_and_small_loads_choose_the_same_rows(spark, monkeypatch):
+    taxonomy = _shared_label_taxonomy(spark)
+    rows = [(f"{i % 150}" if i % 3 else "", ("Paper", "Wire", "?")[i % 3 - 1], None if i % 7 else f"{i}", "News", 1 + i % 5) for i in range(600)]
+    raw = _raw_rows(spark, rows)
+    core = spark.createDataFrame([("1",), ("1",), (None,), ("4",)], "news_id string")
+    few = sorted(map(str, load_plan.harmonise.core_delta(raw, core, taxonomy).collect()))
+    monkeypatch.setattr(load_plan.harmonise, "ROWS_PER_TASK", 10)
+    many = load_plan.harmonise.core_delta(raw, core, taxonomy)
+    assert sorted(map(str, many.collect())) == few and not {"1", "4"} & {r["news_id"] for r in many.collect()}
+    assert len(few) == 2 * len({r[0] for r in rows if r[1] != "?"} - {"1", "4"})
