stream_core_load: load each batch without counting it first

Symptom: stream_core_load reads every batch of landed rows twice.
Evidence: All candidate rows of a batch were built once just to count them, which sets the number of tasks, and then again to be loaded.
Fix: The number of tasks now follows from the size of the batch's files, which Spark knows without reading them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 670 s, shuffle 4.33 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 151 MB; at 6 GB of input CPU 4131 -> 2676 s, shuffle 28.86 -> 25.61 GB, spill 3.74 -> 0.00 GB, read 28.28 -> 22.45 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1011 -> 896 s, shuffle 4.40 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.71 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 151 MB.

@@ -19,7 +19,7 @@ rows still reaches its reducer as one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.sources.taxonomy import Taxonomy, broadcast_if_small
@@ -28,6 +28,7 @@ RAW_COLUMNS = ["guid", "source_name", "link", "title", "category", "pub_date", "
 CORE_COLUMNS = ["news_id", "category_id", "source_id", "pub_date", "link", "title"]
 ORDER_COLUMNS = ["pub_date", "source_id", "link", "title"]
 ROWS_PER_TASK = 250_000
+STORED_BYTES_PER_TASK = 4 << 20
 
 
 def match_labels(raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -94,17 +95,30 @@ def version_order(*columns: str) -> Column:
 
 
 def _tasks(rows: DataFrame) -> list[int]:
-    """How many tasks many rows need so that none sorts more than ``ROWS_PER_TASK``; nothing for few rows.
+    """How many tasks many rows need so that none sorts more than ``ROWS_PER_TASK``; nothing for few rows."""
+    return _at_least(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession)
 
-    With no fewer than the session's shuffle partitions, Spark joins what was chosen in these
-    tasks instead of dealing it into fewer, larger ones.
+
+def tasks_by_size(stored: DataFrame) -> list[int]:
+    """The same for rows made from ``stored`` ones, by the size of their files, so that nothing is read just to be counted.
+
+    The size per task leaves room for rows that compress well or are filed under several categories.
+    """
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _at_least(-(-size // STORED_BYTES_PER_TASK), stored.sparkSession)
+
+
+def _at_least(tasks: int, spark: SparkSession) -> list[int]:
+    """``tasks`` if they are many, and then no fewer than the session's shuffle partitions.
+
+    Spark then joins what was chosen in these tasks instead of dealing it into fewer, larger ones.
     """
-    spark = rows.sparkSession
-    tasks = -(-rows.count() // ROWS_PER_TASK)
     return [max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))] if tasks > spark.sparkContext.defaultParallelism else []
 
 
-def keep_first(rows: DataFrame, keys: list[str], order: list[str] = ORDER_COLUMNS, count_versions: bool = False) -> DataFrame:
+def keep_first(
+    rows: DataFrame, keys: list[str], order: list[str] = ORDER_COLUMNS, count_versions: bool = False, tasks: list[int] | None = None
+) -> DataFrame:
     """One row per ``keys``: the least row by ``order`` (ascending, NULLs last).
 
     Implemented as ``min`` over an ordering struct, an aggregate, instead of a
@@ -113,12 +127,13 @@ def keep_first(rows: DataFrame, keys: list[str], order: list[str] = ORDER_COLUMN
     whatever the session's shuffle partitions: first by key and origin, those of a
     hot key into as many as there are splits, then what is left by the first key.
     With ``count_versions`` the rows are first made distinct and ``versions``
-    counts the distinct rows each key had.
+    counts the distinct rows each key had. Rows are counted to find the number
+    of tasks unless the caller gives it as ``tasks``.
     """
     value_cols = [c for c in rows.columns if c not in keys]
     rest = [c for c in value_cols if c not in order]
     packed = F.struct(version_order(*order).alias("o"), *[F.col(c) for c in rest])
-    tasks = _tasks(rows)
+    tasks = _tasks(rows) if tasks is None else tasks
     deal = lambda df: df.withColumn("_split", F.spark_partition_id()).repartition(*tasks, *keys, "_split")
     source = deal(rows)
     if count_versions:
@@ -148,16 +163,17 @@ def key_conflicts(raw: DataFrame, core: DataFrame, taxonomy: Taxonomy) -> DataFr
     return versions.where(F.col("versions") > 1).join(loaded_ids(core), "news_id", "left_anti")
 
 
-def first_landing(candidates: DataFrame) -> DataFrame:
+def first_landing(candidates: DataFrame, tasks: list[int] | None = None) -> DataFrame:
     """One row per article and category, of those that the article's earliest landing day offers.
 
     Loading landing days one after another in ascending order loads an article
     in the first day that offers a candidate for it and never again; this gives
     the same rows in one set-based pass. Versions are chosen before days are
     compared, so only one row per article and category is left for that.
+    ``tasks`` is as for ``keep_first``.
     """
     dated = candidates.where(F.col("ingest_date").isNotNull())
-    firsts = keep_first(dated, ["news_id", "category_id"], order=["ingest_date", *ORDER_COLUMNS])
+    firsts = keep_first(dated, ["news_id", "category_id"], order=["ingest_date", *ORDER_COLUMNS], tasks=tasks)
     first_day = F.min("ingest_date").over(Window.partitionBy("news_id"))
     return firsts.withColumn("_first_day", first_day).where(F.col("ingest_date") == F.col("_first_day")).drop("_first_day")
 
